@@ -67,9 +67,17 @@ def quarantine_rows(df: DataFrame, value_col: str = "value") -> DataFrame:
             .select("topic", "partition", "offset", F.col("value_kind").alias("reason"), F.col(value_col).alias("value")))
 
 
-def encode(df: DataFrame) -> DataFrame:
-    """Observation rows -> (key, value): a fresh random UUID key and the 13
-    fields as one UTF-8 JSON object, nulls written as null."""
+def new_key() -> Column:
+    """A fresh random version-4 UUID, as its 36 ASCII bytes."""
+    return F.expr("uuid()").cast("binary")
+
+
+def message_value() -> Column:
+    """The 13 observation fields as one UTF-8 JSON object, nulls written as null."""
     fields = [F.col(n).cast(t).alias(n) for n, t in OBSERVATION_FIELDS]
-    value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return df.select(F.expr("uuid()").cast("binary").alias("key"), value.cast("binary").alias("value"))
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
+
+
+def encode(df: DataFrame) -> DataFrame:
+    """Observation rows -> (key, value) messages under fresh random keys."""
+    return df.select(new_key().alias("key"), message_value().alias("value"))
