@@ -39,15 +39,19 @@ def _existing_offsets(spark, path: str) -> dict[int, int]:
     return {r["partition"]: r["m"] + 1 for r in rows}
 
 
-def publish_envelope(messages: DataFrame, path: str, topic: str) -> None:
-    """Appends messages to an envelope table.  Each Spark partition of the
-    input becomes one topic partition; offsets continue from the table's
-    last offset per partition without a shuffle."""
+def publish_envelope(messages: DataFrame, path: str, topic: str, offset_base: int | None = None) -> None:
+    """Writes messages to an envelope table.  Each Spark partition of the
+    input becomes one topic partition, numbered without a shuffle.
+
+    Without ``offset_base`` the rows are appended and offsets continue from
+    the table's last offset per partition.  With it, ``path`` is one
+    batch's folder, rewritten whole, and offsets start at ``offset_base``:
+    a batch written again gets the same offsets instead of new ones."""
     spark = messages.sparkSession
-    starts = _existing_offsets(spark, path)
+    starts = _existing_offsets(spark, path) if offset_base is None else {}
     part = F.spark_partition_id()
     row_in_part = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
-    base = F.lit(0).cast("long")
+    base = F.lit(offset_base or 0).cast("long")
     if starts:
         base = F.coalesce(F.create_map(*[F.lit(x) for kv in starts.items() for x in kv])[part], base)
     envelope = messages.select(
@@ -59,16 +63,16 @@ def publish_envelope(messages: DataFrame, path: str, topic: str) -> None:
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    envelope.write.mode("append").parquet(path)
+    envelope.write.mode("append" if offset_base is None else "overwrite").parquet(path)
 
 
 def publish(messages: DataFrame, topic: str, envelope_path: str | None = None,
-            kafka: dict | None = None) -> None:
+            kafka: dict | None = None, offset_base: int | None = None) -> None:
     """Publishes (key, value) rows to Kafka when ``kafka`` options are given,
     else to the envelope table at ``envelope_path``."""
     if kafka:
         publish_kafka(messages, topic, kafka)
     elif envelope_path:
-        publish_envelope(messages, envelope_path, topic)
+        publish_envelope(messages, envelope_path, topic, offset_base)
     else:
         raise ValueError("give Kafka options or an envelope table path")
