@@ -72,12 +72,14 @@ def new_key() -> Column:
     return F.expr("uuid()").cast("binary")
 
 
-def message_value() -> Column:
-    """The 13 observation fields as one UTF-8 JSON object, nulls written as null."""
-    fields = [F.col(n).cast(t).alias(n) for n, t in OBSERVATION_FIELDS]
+def message_value(columns=None) -> Column:
+    """The 13 observation fields as one UTF-8 JSON object, nulls written as
+    null; a field missing from ``columns`` (when given) is written as null."""
+    present = set(OBSERVATION_NAMES if columns is None else columns)
+    fields = [(F.col(n) if n in present else F.lit(None)).cast(t).alias(n) for n, t in OBSERVATION_FIELDS]
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
 
 
 def encode(df: DataFrame) -> DataFrame:
     """Observation rows -> (key, value) messages under fresh random keys."""
-    return df.select(new_key().alias("key"), message_value().alias("value"))
+    return df.select(new_key().alias("key"), message_value(df.columns).alias("value"))
