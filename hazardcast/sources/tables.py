@@ -25,8 +25,28 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Record key of each landed table; copies of a record share it.
+TABLE_KEYS = {
+    TOPIC: RECORD_KEY,
+    CITY_FETCHES: ["request_id"],
+    STATION_FETCHES: ["request_id"],
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    """A landed table, spread over the cluster when it arrives in fewer
+    splits than there are task slots (one large file or row group).
+
+    The spread hashes on the table's record key, so a later removal of
+    copies by that key reuses the partitioning instead of shuffling again.
+    A table that already comes in enough splits is left as scanned.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        key = TABLE_KEYS.get(name)
+        df = df.repartition(slots, *key) if key else df.repartition(slots)
+    return df
 
 
 def distinct_records(df: DataFrame, key=None) -> DataFrame:
