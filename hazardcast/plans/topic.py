@@ -14,7 +14,7 @@ from hazardcast.functions.risk import (
     frost_risk, gust_risk, heat_risk, humidity_risk, is_harmful, rain_risk,
 )
 from hazardcast.operators import messages, risk
-from hazardcast.schemas import OBSERVATION_NAMES, RECORD_KEY, RISK_COLUMNS
+from hazardcast.schemas import RECORD_KEY, RISK_COLUMNS
 from hazardcast.sources.tables import TOPIC, distinct_records, land, read_table, run_folder
 
 
@@ -145,5 +145,11 @@ def hazard_first_seen(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.min("timestamp").alias("first_timestamp"), F.count(F.lit(1)).alias("readings")))
 
 
-def observation_columns() -> list[str]:
-    return list(OBSERVATION_NAMES)
+def alert_history_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert rows per location and calendar day: the daily risk state
+    unpivoted, harmless levels dropped, title and message as for the
+    all-time alerts.  Unlike the all-time state, a risk here clears on the
+    first day without a harmful reading."""
+    daily = risk_rollup_daily(spark, folder)
+    rows = risk.format_alerts(risk.harmful(risk.unpivot(daily, ids=("location", "day", "timestamp"))))
+    return rows.select("location", "day", "timestamp", "nature", "risque", "title", "message")

@@ -250,7 +250,27 @@ LOCATION_LATEST_OBSERVATION_SQL = f"""WITH {decoded()}, ranked AS (
 )
 SELECT {", ".join(_ORDER)}, publish_time FROM ranked WHERE n = 1"""
 
+ALERT_HISTORY_DAILY_SQL = f"""WITH {decoded()}, {labelled()},
+daily AS (
+  SELECT location, substr(timestamp, 1, 10) AS day, max(timestamp) AS timestamp, max(risque_pluie) AS risque_pluie,
+         max(risque_chaleur) AS risque_chaleur, max(risque_gel) AS risque_gel,
+         max(risque_rafale) AS risque_rafale, max(risque_humidite) AS risque_humidite
+  FROM labelled GROUP BY location, substr(timestamp, 1, 10)
+),
+long AS (
+  SELECT location, day, timestamp, 'pluie' AS nature, risque_pluie AS risque FROM daily
+  UNION ALL SELECT location, day, timestamp, 'chaleur', risque_chaleur FROM daily
+  UNION ALL SELECT location, day, timestamp, 'gel', risque_gel FROM daily
+  UNION ALL SELECT location, day, timestamp, 'rafale', risque_rafale FROM daily
+  UNION ALL SELECT location, day, timestamp, 'humidite', risque_humidite FROM daily
+)
+SELECT location, day, timestamp, nature, risque, 'Risque de ' || nature AS title,
+       coalesce(timestamp, 'None') || chr(10) || 'Risque ' || coalesce(risque, 'None') || ' de ' || nature
+       || ' à' || chr(10) || coalesce(location, 'None') AS message
+FROM long WHERE {_HARMFUL}"""
+
 ORACLES = {
+    "alert_history_daily": ALERT_HISTORY_DAILY_SQL,
     "decode_messages": DECODE_MESSAGES_SQL,
     "decode_messages_lenient": DECODE_MESSAGES_LENIENT_SQL,
     "decode_quarantine": DECODE_QUARANTINE_SQL,
