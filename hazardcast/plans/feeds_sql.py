@@ -2,6 +2,8 @@
 registered as views under their own names; written from the rules, not
 from the Spark code."""
 
+from hazardcast.plans.topic_sql import _FORMAT, _HARMFUL, _ROLLUP, _UNPIVOT, labelled
+
 _CITY = """city AS (
   SELECT request_id, any_value(city) AS city, any_value(fetched_at) AS fetched_at,
          any_value(status) AS status, any_value(body) AS body
@@ -243,7 +245,39 @@ SELECT station_id, timestamp, location, t AS temperature, p AS pression, humidit
        r1 AS pluie_1h, chill AS temperature_ressentie, request_id, fetched_at
 FROM ranked WHERE n = 1"""
 
+_STATION_ROWS = """station_rows AS (
+  SELECT location, CAST(t AS FLOAT) AS temperature, CAST(chill AS FLOAT) AS temperature_ressentie,
+         CAST(NULL AS FLOAT) AS temperature_min, CAST(NULL AS FLOAT) AS temperature_max, CAST(p AS FLOAT) AS pression,
+         humidite, CAST(v AS FLOAT) AS vent, CAST(NULL AS VARCHAR) AS description, CAST(NULL AS FLOAT) AS qualite_air,
+         timestamp, CAST(r3 AS FLOAT) AS pluie_3h, CAST(r1 AS FLOAT) AS pluie_1h
+  FROM chilled
+  UNION ALL
+  SELECT NULL, NULL, NULL, NULL, NULL, NULL, humidite, NULL, NULL, NULL, NULL, NULL, NULL
+  FROM readings WHERE name IS NULL
+)"""
+
+_CITY_ROWS = """city_rows AS (
+  SELECT location, CAST(temperature AS FLOAT) AS temperature, CAST(temperature_ressentie AS FLOAT)
+           AS temperature_ressentie, CAST(temperature_min AS FLOAT) AS temperature_min,
+         CAST(temperature_max AS FLOAT) AS temperature_max, CAST(pression AS FLOAT) AS pression, humidite,
+         CAST(vent AS FLOAT) AS vent, description, CAST(NULL AS FLOAT) AS qualite_air, timestamp,
+         CAST(NULL AS FLOAT) AS pluie_3h, CAST(NULL AS FLOAT) AS pluie_1h
+  FROM city_obs WHERE error IS NULL
+)"""
+
+MERGE_FEEDS_SQL = f"""WITH {_CITY}, {_READINGS}, {_CLEAN}, {_STATION_ROWS}, {_CITY_ROWS}
+SELECT 'city' AS feed, * FROM city_rows
+UNION ALL
+SELECT 'station' AS feed, * FROM station_rows"""
+
+FEEDS_TO_ALERTS_SQL = f"""WITH {_CITY}, {_READINGS}, {_CLEAN}, {_STATION_ROWS}, {_CITY_ROWS},
+decoded AS (SELECT * FROM city_rows UNION ALL SELECT * FROM station_rows),
+{labelled()}, {_ROLLUP}, {_UNPIVOT}
+{_FORMAT} FROM long WHERE {_HARMFUL}"""
+
 ORACLES = {
+    "merge_feeds": MERGE_FEEDS_SQL,
+    "feeds_to_alerts": FEEDS_TO_ALERTS_SQL,
     "flatten_city": FLATTEN_CITY_SQL,
     "city_fetch_failures": CITY_FETCH_FAILURES_SQL,
     "city_feed_publish": CITY_FEED_PUBLISH_SQL,

@@ -269,7 +269,12 @@ SELECT location, day, timestamp, nature, risque, 'Risque de ' || nature AS title
        || ' à' || chr(10) || coalesce(location, 'None') AS message
 FROM long WHERE {_HARMFUL}"""
 
+OBSERVATION_LANDING_STREAM_SQL = f"""WITH {decoded()}
+SELECT topic, "partition", "offset", d.publish_time, {", ".join(_ORDER)}
+FROM decoded d JOIN objects j USING (topic, "partition", "offset") WHERE j.o IS NOT NULL"""
+
 ORACLES = {
+    "observation_landing_stream": OBSERVATION_LANDING_STREAM_SQL,
     "alert_history_daily": ALERT_HISTORY_DAILY_SQL,
     "decode_messages": DECODE_MESSAGES_SQL,
     "decode_messages_lenient": DECODE_MESSAGES_LENIENT_SQL,
