@@ -1,11 +1,13 @@
 """Streaming jobs run to the end of their input, for backfills and checks.
 
-Each job streams a landed table with an ``availableNow`` trigger (read
-everything there, in as many micro-batches as the source allows, then
-stop), keeps offsets and state in a fresh checkpoint below the shared work
-folder, and returns the final content of its sink table.  In production the
-same ``hazardcast.streaming`` calls run with the default five-second
-processing-time trigger against Kafka or a landing folder.
+Each job streams a landed table, keeps offsets and state in a fresh
+checkpoint below the shared work folder, and returns the final content of
+its sink table.  The consumer job runs on its five-second processing-time
+trigger and is stopped once it has caught up; the others use an
+``availableNow`` trigger (read everything there, in as many micro-batches
+as the source allows, then stop).  In production the same
+``hazardcast.streaming`` calls run continuously against Kafka or a landing
+folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,18 +20,23 @@ from hazardcast.streaming.source import landed_stream
 TO_END = {"availableNow": True}
 
 
-def _alerts(spark: SparkSession, folder: str, job: str, output_mode: str) -> DataFrame:
+def _alerts(spark: SparkSession, folder: str, job: str, output_mode: str, trigger=None) -> DataFrame:
     out = run_folder(spark, job)
     records = landed_stream(spark, folder, TOPIC)
     q = risk_streams.alert_stream(records, f"{out}/alerts", f"{out}/checkpoint", output_mode=output_mode,
-                                  query_name=job, trigger=TO_END)
-    risk_streams.run_to_end(q)
+                                  query_name=job, trigger=trigger or TO_END)
+    if trigger:
+        risk_streams.drain(q)
+    else:
+        risk_streams.run_to_end(q)
     return risk_streams.latest(spark, f"{out}/alerts").select(*ALERT_COLUMNS)
 
 
 def risk_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The consumer job: complete output per trigger into the alert table."""
-    return _alerts(spark, folder, "risk_alert_stream", "complete")
+    """The consumer job as deployed: a named query on the five-second
+    processing-time trigger, complete output per trigger into the alert
+    table; stopped once it has caught up with the landed topic."""
+    return _alerts(spark, folder, "risk_alert_stream", "complete", trigger=risk_streams.DEFAULT_TRIGGER)
 
 
 def alert_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +80,7 @@ def observation_landing_stream(spark: SparkSession, folder: str) -> DataFrame:
     q = landing.start_foreach(landed_stream(spark, folder, TOPIC), sink, f"{out}/checkpoint",
                               query_name="observation_landing", trigger=TO_END)
     risk_streams.run_to_end(q)
-    return spark.read.parquet(f"{out}/observations")
+    return spark.read.parquet(f"{out}/observations").select(*landing.LANDED_COLUMNS)
 
 
 def _feed(spark: SparkSession, folder: str, feed: str, table: str) -> DataFrame:

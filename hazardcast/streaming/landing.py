@@ -51,10 +51,18 @@ def new_rows(rows: DataFrame, path: str, key: list[str], ranged: bool = False) -
     return rows.join(seen, key, "left_anti")
 
 
+LANDED_COLUMNS = [*RECORD_KEY, "publish_time", *OBSERVATION_NAMES]
+
+
 def append_once(rows: DataFrame, path: str, key: list[str], ranged: bool = False) -> DataFrame:
-    """Appends the new rows to ``path`` and returns them."""
+    """Appends the new rows to ``path`` and returns them.  Topic records are
+    stored by topic and partition, so the check of a later batch against
+    the table lists only the folders of that batch's partitions."""
     fresh = new_rows(rows, path, key, ranged)
-    fresh.write.mode("append").parquet(path)
+    writer = fresh.write.mode("append")
+    if ranged:
+        writer = writer.partitionBy("topic", "partition")
+    writer.parquet(path)
     return fresh
 
 

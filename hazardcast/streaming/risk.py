@@ -85,6 +85,17 @@ def state_stream(records: DataFrame, table: str, checkpoint: str, output_mode: s
     return start(risk_state(records, keys=keys), sink, checkpoint, output_mode, query_name, trigger)
 
 
+def drain(query: StreamingQuery) -> None:
+    """Lets a running query process everything available, then stops it,
+    re-raising a failure of the stream."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Waits until an ``availableNow`` query has read everything, re-raising
     a failure of the stream."""
