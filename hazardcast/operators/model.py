@@ -7,8 +7,8 @@ training, and scores any reading from its numbers alone.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
@@ -34,16 +34,19 @@ def qualifying(obs: DataFrame) -> DataFrame:
     return df
 
 
-def fit(train: DataFrame, seed: int = 7) -> PipelineModel:
-    """Gradient-boosted trees on the four numbers; trees capture the
-    humidity threshold behaviour a linear score would miss."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    gbt = GBTClassifier(featuresCol="features", labelCol="y", maxIter=30, maxDepth=4, seed=seed)
-    return Pipeline(stages=[assembler, gbt]).fit(train.withColumn("y", F.col("label").cast("double")))
+def fit(train: DataFrame) -> PipelineModel:
+    """Logistic regression on the four standardised numbers.  Training is a
+    few distributed passes (L-BFGS) over the qualifying rows, which Spark
+    keeps cached for the passes; the model is five numbers.  On held-out
+    readings it ranks as well as boosted trees at a fraction of the cost."""
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
+    lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=100)
+    return Pipeline(stages=[assembler, scaler, lr]).fit(train.withColumn("y", F.col("label").cast("double")))
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Adds ``score``, the predicted probability of a rainy sky, in [0, 1]."""
     scored = model.transform(rows.withColumn("y", F.col("label").cast("double")))
     return scored.withColumn("score", vector_to_array("probability")[1]).drop(
-        "features", "rawPrediction", "probability", "prediction", "y")
+        "raw_features", "features", "rawPrediction", "probability", "prediction", "y")
