@@ -1,21 +1,30 @@
-"""A table kept as numbered versions, for idempotent streaming output.
-
-Each write lands in ``<path>/version=<n>/`` through Spark's dynamic
-partition overwrite, so writing version ``n`` again replaces it instead of
-adding rows: a micro-batch replayed under the same batch id rewrites its
-own output.  Readers see the greatest committed version.
-
-* ``replace``  version n holds exactly the given rows (complete output).
-* ``merge``    version n is version n-1 with the given rows upserted by key
-               (update output); keys compare null-safely, so a null key is
+"""Tables kept as numbered versions, for idempotent streaming output.
+
+Every write lands through Spark's dynamic partition overwrite into the
+partitions of its version number, so writing version ``n`` again replaces
+what an earlier attempt wrote instead of adding rows: a micro-batch
+replayed under the same batch id rewrites its own output.
+
+* ``replace``  ``<path>/version=<n>/`` holds exactly the given rows
+               (complete output); readers see the greatest version.
+* ``merge``    rows are upserted by key (update output).  Keys are hashed
+               into buckets, ``<path>/bucket=<b>/version=<n>/``, and a batch
+               rewrites only the buckets its keys fall in: bucket ``b``'s
+               version ``n`` is its previous version with the batch's rows
+               replacing those of the same key.  Readers take each bucket's
+               greatest version.  Keys compare null-safely, so a null key is
                one row.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 VERSION = "version"
+BUCKET = "bucket"
+# Buckets of a merged table: a batch rewrites about (keys it touches) /
+# (keys per bucket) of the table instead of all of it.
+DEFAULT_BUCKETS = 64
 
 
 def _read_all(spark: SparkSession, path: str) -> DataFrame | None:
@@ -28,49 +37,82 @@ def _read_all(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
-    """Greatest committed version (below ``below`` if given); partition
-    values come from the folder listing, so no data file is read."""
+    """Greatest committed version (below ``below`` if given)."""
     df = _read_all(spark, path)
     if df is None:
         return None
     if below is not None:
         df = df.where(F.col(VERSION) < below)
-    row = df.select(F.max(VERSION).alias("v")).collect()[0]
-    return row["v"]
+    return df.select(F.max(VERSION).alias("v")).collect()[0]["v"]
 
 
 def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.read.parquet(path).where(F.col(VERSION) == version).drop(VERSION)
 
 
+def _bucket_versions(df: DataFrame, buckets: list[int] | None = None, below: int | None = None) -> dict:
+    """Greatest version of each bucket (one row per bucket, so bounded by the
+    bucket count), read from the partition values."""
+    if buckets is not None:
+        df = df.where(F.col(BUCKET).isin(buckets))
+    if below is not None:
+        df = df.where(F.col(VERSION) < below)
+    rows = df.groupBy(BUCKET).agg(F.max(VERSION).alias("v")).collect()
+    return {r[BUCKET]: r["v"] for r in rows}
+
+
+def _in_versions(versions: dict) -> Column:
+    if not versions:
+        return F.lit(False)
+    return reduce(lambda a, b: a | b,
+                  [(F.col(BUCKET) == b) & (F.col(VERSION) == v) for b, v in versions.items()])
+
+
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    v = latest_version(spark, path)
-    if v is None:
+    df = _read_all(spark, path)
+    if df is None:
         return None
-    return read_version(spark, path, v)
+    if BUCKET not in df.columns:
+        v = df.select(F.max(VERSION).alias("v")).collect()[0]["v"]
+        return df.where(F.col(VERSION) == v).drop(VERSION)
+    return df.where(_in_versions(_bucket_versions(df))).drop(BUCKET, VERSION)
 
 
-def _write(rows: DataFrame, path: str, version: int) -> None:
+def _write(rows: DataFrame, path: str, version: int, by=(VERSION,)) -> None:
     (rows.withColumn(VERSION, F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(VERSION).parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
 
 
 def replace(rows: DataFrame, path: str, version: int) -> None:
     _write(rows, path, version)
 
 
-def _null_safe_key_match(left: DataFrame, right: DataFrame, keys) -> F.Column:
+def bucket_of(keys, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _null_safe_key_match(left: DataFrame, right: DataFrame, keys) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def merge(rows: DataFrame, path: str, version: int, keys) -> None:
-    """Version ``version`` := previous version with ``rows`` upserted by ``keys``."""
+def merge(rows: DataFrame, path: str, version: int, keys, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Version ``version`` of the buckets touched by ``rows``: their previous
+    version with ``rows`` upserted by ``keys``.  Untouched buckets keep
+    their files and their version."""
     spark = rows.sparkSession
-    prev_v = latest_version(spark, path, below=version)
-    if prev_v is None:
+    keys = list(keys)
+    rows = rows.withColumn(BUCKET, bucket_of(keys, buckets)).persist()
+    try:
+        touched = [r[BUCKET] for r in rows.select(BUCKET).distinct().collect()]
+        existing = _read_all(spark, path)
         merged = rows
-    else:
-        prev = read_version(spark, path, prev_v)
-        kept = prev.join(rows, _null_safe_key_match(prev, rows, keys), "left_anti")
-        merged = kept.unionByName(rows.select(*prev.columns))
-    _write(merged, path, version)
+        if existing is not None and touched:
+            prev_versions = _bucket_versions(existing, touched, below=version)
+            if prev_versions:
+                prev = existing.where(_in_versions(prev_versions)).drop(VERSION)
+                kept = prev.join(rows, _null_safe_key_match(prev, rows, keys), "left_anti")
+                merged = kept.unionByName(rows.select(*prev.columns))
+        # One task, and so one file, per touched bucket.
+        _write(merged.repartition(BUCKET), path, version, by=(BUCKET, VERSION))
+    finally:
+        rows.unpersist()
