@@ -7,7 +7,7 @@ from maxima skip that shuffle, because repeated records cannot change a
 maximum.
 """
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from hazardcast import rules
 from hazardcast.functions.risk import (
@@ -153,3 +153,24 @@ def alert_history_daily(spark: SparkSession, folder: str) -> DataFrame:
     daily = risk_rollup_daily(spark, folder)
     rows = risk.format_alerts(risk.harmful(risk.unpivot(daily, ids=("location", "day", "timestamp"))))
     return rows.select("location", "day", "timestamp", "nature", "risque", "title", "message")
+
+
+def alert_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a location's daily level of a hazard changes, compared
+    with the previous day that location reported: ``raised`` (harmless or
+    first day -> harmful), ``changed`` (harmful -> another harmful level),
+    ``cleared`` (harmful -> harmless).  Readings without a day are left out.
+
+    The window runs over the daily state, at most one row per location, day
+    and hazard, so a location with many readings still has few rows here.
+    """
+    daily = risk.unpivot(risk_rollup_daily(spark, folder).where(F.col("day").isNotNull()),
+                         ids=("location", "day"))
+    order = Window.partitionBy("location", "nature").orderBy("day")
+    with_prev = daily.withColumn("previous_risque", F.lag("risque").over(order))
+    now, before = is_harmful("risque"), F.coalesce(is_harmful("previous_risque"), F.lit(False))
+    change = (F.when(now & ~before, F.lit("raised"))
+              .when(now & before & (F.col("risque") != F.col("previous_risque")), F.lit("changed"))
+              .when(~now & before, F.lit("cleared")))
+    return (with_prev.withColumn("change", change).where(F.col("change").isNotNull())
+            .select("location", "nature", "day", "previous_risque", "risque", "change"))

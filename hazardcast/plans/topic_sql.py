@@ -273,7 +273,39 @@ OBSERVATION_LANDING_STREAM_SQL = f"""WITH {decoded()}
 SELECT topic, "partition", "offset", d.publish_time, {", ".join(_ORDER)}
 FROM decoded d JOIN objects j USING (topic, "partition", "offset") WHERE j.o IS NOT NULL"""
 
+ALERT_TRANSITIONS_SQL = f"""WITH {decoded()}, {labelled()},
+daily AS (
+  SELECT location, substr(timestamp, 1, 10) AS day, max(risque_pluie) AS risque_pluie,
+         max(risque_chaleur) AS risque_chaleur, max(risque_gel) AS risque_gel,
+         max(risque_rafale) AS risque_rafale, max(risque_humidite) AS risque_humidite
+  FROM labelled WHERE timestamp IS NOT NULL GROUP BY location, substr(timestamp, 1, 10)
+),
+long AS (
+  SELECT location, day, 'pluie' AS nature, risque_pluie AS risque FROM daily
+  UNION ALL SELECT location, day, 'chaleur', risque_chaleur FROM daily
+  UNION ALL SELECT location, day, 'gel', risque_gel FROM daily
+  UNION ALL SELECT location, day, 'rafale', risque_rafale FROM daily
+  UNION ALL SELECT location, day, 'humidite', risque_humidite FROM daily
+),
+steps AS (
+  SELECT *, lag(risque) OVER (PARTITION BY location, nature ORDER BY day) AS previous_risque FROM long
+),
+flagged AS (
+  SELECT *, coalesce({_HARMFUL}, false) AS now_bad,
+         coalesce(previous_risque IS NOT NULL AND NOT contains(previous_risque, 'aucun')
+                  AND NOT contains(previous_risque, 'bas'), false) AS before_bad
+  FROM steps
+)
+SELECT location, nature, day, previous_risque, risque,
+       CASE WHEN now_bad AND NOT before_bad THEN 'raised'
+            WHEN now_bad AND before_bad AND risque <> previous_risque THEN 'changed'
+            WHEN NOT now_bad AND before_bad THEN 'cleared' END AS change
+FROM flagged
+WHERE (now_bad AND NOT before_bad) OR (now_bad AND before_bad AND risque <> previous_risque)
+   OR (NOT now_bad AND before_bad)"""
+
 ORACLES = {
+    "alert_transitions": ALERT_TRANSITIONS_SQL,
     "observation_landing_stream": OBSERVATION_LANDING_STREAM_SQL,
     "alert_history_daily": ALERT_HISTORY_DAILY_SQL,
     "decode_messages": DECODE_MESSAGES_SQL,
