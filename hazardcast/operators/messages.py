@@ -22,26 +22,21 @@ def value_text(value_col: str = "value") -> Column:
     return F.col(value_col).cast("string")
 
 
-def decode_struct(value_col: str = "value", lenient: bool = False) -> list[Column]:
-    """The 13 observation columns decoded from a binary or text value."""
-    text = value_text(value_col)
+def _field_columns(d: Column, lenient: bool) -> list[Column]:
     if not lenient:
-        d = F.from_json(text, OBSERVATION_SCHEMA)
         return [d.getField(n).alias(n) for n in OBSERVATION_NAMES]
-    d = F.from_json(text, OBSERVATION_TEXT_SCHEMA)
     cols = []
     for name, dtype in OBSERVATION_FIELDS:
         raw = d.getField(name)
         if name in FLOAT_FIELDS:
-            # A JSON number comes back as its text; a non-finite one as a
-            # quoted word; a quoted decimal as the bare decimal.
+            # A JSON number comes back as its text, a non-finite one as a
+            # quoted word, a quoted decimal as the bare decimal.
             special = None
             for quoted, word in _NON_FINITE.items():
                 cond = raw == F.lit(quoted)
                 special = (F.when(cond, F.lit(word).cast("float")) if special is None
                            else special.when(cond, F.lit(word).cast("float")))
-            value = special.when(raw.rlike(NUMBER_PATTERN), raw.cast("float"))
-            cols.append(value.alias(name))
+            cols.append(special.when(raw.rlike(NUMBER_PATTERN), raw.cast("float")).alias(name))
         else:
             cols.append(raw.cast(dtype).alias(name))
     return cols
@@ -49,8 +44,17 @@ def decode_struct(value_col: str = "value", lenient: bool = False) -> list[Colum
 
 def decode(df: DataFrame, keep=("topic", "partition", "offset"), value_col: str = "value",
            lenient: bool = False) -> DataFrame:
-    """``keep`` columns followed by the 13 decoded observation fields."""
-    return df.select(*[F.col(c) for c in keep], *decode_struct(value_col, lenient))
+    """``keep`` columns (names or columns) followed by the 13 decoded fields.
+
+    The value is parsed once into a struct, and the fields are read from
+    that struct in a second projection.  Reading each field straight off
+    the parse would let the optimizer split it into one parse per field.
+    """
+    schema = OBSERVATION_TEXT_SCHEMA if lenient else OBSERVATION_SCHEMA
+    keep_cols = [F.col(c) if isinstance(c, str) else c for c in keep]
+    parsed = df.select(*keep_cols, F.from_json(value_text(value_col), schema).alias("_observation"))
+    kept = [c for c in parsed.columns if c != "_observation"]
+    return parsed.select(*kept, *_field_columns(F.col("_observation"), lenient))
 
 
 def with_value_kind(df: DataFrame, value_col: str = "value") -> DataFrame:

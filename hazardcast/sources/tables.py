@@ -25,34 +25,33 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Record key of each landed table; copies of a record share it.
-TABLE_KEYS = {
-    TOPIC: RECORD_KEY,
-    CITY_FETCHES: ["request_id"],
-    STATION_FETCHES: ["request_id"],
-}
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A landed table, spread over the cluster when it arrives in fewer
     splits than there are task slots (one large file or row group).
 
-    The spread hashes on the table's record key, so a later removal of
-    copies by that key reuses the partitioning instead of shuffling again.
-    A table that already comes in enough splits is left as scanned.
+    The spread is round-robin, not by key: if one record's copies made up a
+    large share of the table, hashing by key would hand them all to one
+    task.  Removing copies later aggregates map-side first, so copies
+    collapse before their shuffle.  A table that already comes in enough
+    splits is left as scanned.
     """
-    df = spark.read.parquet(table_path(folder, name))
-    slots = spark.sparkContext.defaultParallelism
+    return spread(spark.read.parquet(table_path(folder, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` round-robin over the task slots when it has fewer partitions
+    than slots; otherwise unchanged."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        key = TABLE_KEYS.get(name)
-        df = df.repartition(slots, *key) if key else df.repartition(slots)
+        df = df.repartition(slots)
     return df
 
 
 def distinct_records(df: DataFrame, key=None) -> DataFrame:
     """One row per record key.  Landed copies of a record are identical rows,
-    so any survivor will do; this is one shuffle on the record key, spread
-    evenly because the key is unique per record."""
+    so any survivor will do.  Copies collapse in each task before the
+    shuffle on the key, so even a record landed very many times sends at
+    most one row per task to its reducer."""
     return df.dropDuplicates(list(key or RECORD_KEY))
 
 

@@ -18,19 +18,26 @@ def test_backfill_runs_without_python_and_shuffles_once_by_location(spark, sf001
     required = [e for e in exchanges(p) if "ENSURE_REQUIREMENTS" in e]
     assert len(required) == 1 and "location" in required[0]
     # The only other exchange spreads a table that arrived in too few splits.
-    assert all("REPARTITION_BY_NUM" in e for e in exchanges(p) if e not in required)
+    assert all("RoundRobinPartitioning" in e for e in exchanges(p) if e not in required)
 
 
-def test_backfill_reads_only_the_value_and_record_key(spark, sf001):
+def test_backfill_reads_only_the_value(spark, sf001):
     p = plan(topic.risk_alert_backfill(spark, sf001))
     scan = [line for line in p.splitlines() if "FileScan parquet" in line][0]
-    assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in scan
+    assert "ReadSchema: struct<value:binary>" in scan
 
 
 def test_per_record_jobs_shuffle_once_on_the_record_key(spark, sf001):
     p = plan(topic.risk_labels(spark, sf001))
-    ex = exchanges(p)
-    assert len(ex) == 1 and "hashpartitioning(topic" in ex[0]
+    keyed = [e for e in exchanges(p) if "hashpartitioning" in e]
+    assert len(keyed) == 1 and "hashpartitioning(topic" in keyed[0]
+    assert all("RoundRobinPartitioning" in e for e in exchanges(p) if e not in keyed)
+
+
+def test_copies_collapse_before_the_key_shuffle(spark, sf001):
+    p = plan(topic.risk_labels(spark, sf001))
+    before_shuffle = p.split("Exchange hashpartitioning(topic")[1]
+    assert "Aggregate" in before_shuffle
 
 
 def test_feed_jobs_stay_in_the_jvm(spark, sf001):
