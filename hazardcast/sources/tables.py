@@ -38,11 +38,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(table_path(folder, name)))
 
 
+# A table in at most this many splits may be spread; larger tables already
+# have ordinary split sizes, and a shuffle would cost more than it gains.
+SPREAD_MAX_SPLITS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` round-robin over the task slots when it has fewer partitions
-    than slots; otherwise unchanged."""
+    """``df`` round-robin over the task slots when it comes in only a few
+    splits (fewer than the slots and at most ``SPREAD_MAX_SPLITS``), as a
+    table written as one large file or row group does; otherwise unchanged.
+    The most this moves is a few dozen splits' worth of data."""
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    splits = df.rdd.getNumPartitions()
+    if splits < slots and splits <= SPREAD_MAX_SPLITS:
         df = df.repartition(slots)
     return df
 

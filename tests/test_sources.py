@@ -57,3 +57,33 @@ def test_fetch_lands_status_and_body(spark):
 def test_http_transport_keeps_the_secret_out_of_its_repr():
     t = http.HttpTransport(http.CITY_API, {"appid": "made-up-test-key"})
     assert "made-up-test-key" not in repr(t)
+
+
+def test_kafka_options_prefix_security_settings():
+    from hazardcast.sinks.topic import kafka_options
+
+    # Made-up broker address and credentials for the test.
+    opts = kafka_options("broker.example:9092", {"security.protocol": "SASL_SSL",
+                                                  "kafka.sasl.mechanism": "SCRAM-SHA-256"})
+    assert opts == {"kafka.bootstrap.servers": "broker.example:9092", "kafka.security.protocol": "SASL_SSL",
+                    "kafka.sasl.mechanism": "SCRAM-SHA-256"}
+
+
+def test_spread_only_few_split_tables(spark):
+    from hazardcast.sources.tables import SPREAD_MAX_SPLITS, spread
+
+    slots = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == slots
+    many = spark.range(100).repartition(max(slots, SPREAD_MAX_SPLITS + 1))
+    assert spread(many).rdd.getNumPartitions() == many.rdd.getNumPartitions()
+
+
+def test_work_folder_comes_from_the_session(spark):
+    from hazardcast.sources.tables import run_folder, work_root
+
+    root = work_root(spark)
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert root == named.rstrip("/")
+    a, b = run_folder(spark, "job"), run_folder(spark, "job")
+    assert a != b and a.startswith(root)
