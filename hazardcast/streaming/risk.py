@@ -15,6 +15,7 @@ Output modes:
             upserts them by key (maxima never fall, so nothing is deleted).
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,10 +42,17 @@ def risk_state(records: DataFrame, keys=("location",), profile: str = rules.COMP
 @dataclass
 class VersionedSink:
     """``foreachBatch`` writer: batch ``n`` becomes version ``n`` of the
-    table at ``path``, replacing (complete) or upserting by ``keys``."""
+    table at ``path``, replacing (complete) or upserting by ``keys``.
+
+    ``notify``, if given, is called as ``notify(rows, batch_id)`` after the
+    batch is committed, with that batch's rows as written (for example to
+    send notifications from the executors with ``rows.foreachPartition``).
+    A replayed batch notifies again with the same rows.
+    """
     path: str
     keys: tuple | None = None
     to_alerts: bool = False
+    notify: Callable[[DataFrame, int], None] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = risk.alerts_from_state(batch) if self.to_alerts else batch
@@ -52,15 +60,21 @@ class VersionedSink:
             versioned.replace(rows, self.path, batch_id)
         else:
             versioned.merge(rows, self.path, batch_id, list(self.keys))
+        if self.notify is not None:
+            written = versioned.read_version(batch.sparkSession, self.path, batch_id) if self.keys is None \
+                else rows
+            self.notify(written, batch_id)
 
 
-def start(state: DataFrame, sink: VersionedSink, checkpoint: str, output_mode: str = "complete",
+def start(state: DataFrame, sink: VersionedSink | None, checkpoint: str, output_mode: str = "complete",
           query_name: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Starts a named stream of ``state`` into ``sink``; offsets and
     aggregation state are kept in ``checkpoint``, so a restart resumes
-    after the last committed batch."""
-    writer = (state.writeStream.outputMode(output_mode).foreachBatch(sink)
-              .option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)))
+    after the last committed batch.  Without a sink the rows go to the
+    console, for watching a stream by hand."""
+    writer = state.writeStream.outputMode(output_mode)
+    writer = writer.format("console") if sink is None else writer.foreachBatch(sink)
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER))
     if query_name:
         writer = writer.queryName(query_name)
     return writer.start()
@@ -68,12 +82,13 @@ def start(state: DataFrame, sink: VersionedSink, checkpoint: str, output_mode: s
 
 def alert_stream(records: DataFrame, table: str, checkpoint: str, output_mode: str = "complete",
                  query_name: str = "risk_alerts", trigger: dict | None = None,
-                 profile: str = rules.COMPAT) -> StreamingQuery:
+                 profile: str = rules.COMPAT,
+                 notify: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """The consumer job: alerts of every trigger into ``table``.  In update
     mode only changed locations are emitted and upserted by location and
-    hazard."""
+    hazard.  ``notify`` receives each committed batch's alert rows."""
     keys = tuple(ALERT_KEY) if output_mode == "update" else None
-    sink = VersionedSink(table, keys=keys, to_alerts=True)
+    sink = VersionedSink(table, keys=keys, to_alerts=True, notify=notify)
     return start(risk_state(records, profile=profile), sink, checkpoint, output_mode, query_name, trigger)
 
 

@@ -75,3 +75,18 @@ def test_landing_stream_adds_no_row_twice(spark, sf001):
     assert obs.count() == obs.select("topic", "partition", "offset").distinct().count()
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
     assert obs.count() + quarantined == topic.read_topic(spark, sf001).count()
+
+
+def test_alert_stream_notifies_each_committed_batch(spark, sf001):
+    out = run_folder(spark, "test_notify")
+    land_in_files(spark, sf001, f"{out}/landing", parts=2)
+    seen = {}
+
+    def notify(rows, batch_id):
+        seen[batch_id] = rows.count()
+
+    q = risk_streams.alert_stream(landed_stream(spark, f"{out}/landing", max_files_per_trigger=1),
+                                  f"{out}/alerts", f"{out}/cp", trigger=TO_END, notify=notify)
+    risk_streams.run_to_end(q)
+    final = risk_streams.latest(spark, f"{out}/alerts")
+    assert len(seen) >= 2 and seen[max(seen)] == final.count()
