@@ -31,8 +31,20 @@ def landed_stream(spark: SparkSession, folder: str, table: str | None = None,
     return reader.load(folder)
 
 
-def kafka_stream(spark: SparkSession, topic: str, options: dict) -> DataFrame:
+def kafka_stream(spark: SparkSession, topic: str, options: dict, min_partitions: int | None = None,
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
     """The topic from its earliest offset.  ``options`` carries the
-    ``kafka.*`` connection settings (servers, SASL, JAAS) from the caller."""
-    return (spark.readStream.format("kafka").options(**options)
-            .option("subscribe", topic).option("startingOffsets", "earliest").load())
+    ``kafka.*`` connection settings (servers, SASL, JAAS) from the caller.
+
+    ``min_partitions`` splits the offset ranges of a topic with few
+    partitions over more tasks per micro-batch; ``max_offsets_per_trigger``
+    bounds a micro-batch, so catching up after downtime runs as several
+    batches of known size instead of one very large one.
+    """
+    reader = (spark.readStream.format("kafka").options(**options)
+              .option("subscribe", topic).option("startingOffsets", "earliest"))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load()
