@@ -111,9 +111,13 @@ class FeedSink:
         spark = batch.sparkSession
         batch = batch.dropDuplicates(["request_id"]).persist()
         try:
-            # Requests handled by earlier batches; output of an earlier
-            # attempt at this same batch id is rewritten below.
-            seen = [t.where(F.col("batch") < batch_id).select("request_id")
+            # Requests handled by earlier batches, read only within this
+            # batch's request-id range (pushed down to the file statistics);
+            # output of an earlier attempt at this same batch id is
+            # rewritten below.
+            lo, hi = batch.agg(F.min("request_id"), F.max("request_id")).collect()[0]
+            in_range = F.col("request_id").between(lo, hi) if lo is not None else F.lit(False)
+            seen = [t.where((F.col("batch") < batch_id) & in_range).select("request_id")
                     for t in (_read_or_none(spark, self.published), _read_or_none(spark, self.rejects))
                     if t is not None]
             if seen:

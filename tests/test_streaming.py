@@ -90,3 +90,23 @@ def test_alert_stream_notifies_each_committed_batch(spark, sf001):
     risk_streams.run_to_end(q)
     final = risk_streams.latest(spark, f"{out}/alerts")
     assert len(seen) >= 2 and seen[max(seen)] == final.count()
+
+
+def test_feed_sink_publishes_each_request_once(spark, sf001):
+    out = run_folder(spark, "test_feed_sink")
+    fetches = read_table(spark, sf001, "city_fetches")
+    first = fetches.where("request_id % 2 = 0")
+    # The second batch re-lands some requests of the first one.
+    second = fetches.where("request_id % 2 = 1").unionByName(first.where("request_id % 3 = 0"))
+    sink = landing.FeedSink(f"{out}/published", f"{out}/topic", f"{out}/rejects", "city")
+    sink(first, 0)
+    sink(second, 1)
+    sink(second, 1)
+    published = spark.read.parquet(f"{out}/published")
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert published.count() == published.select("request_id").distinct().count()
+    handled = published.select("request_id").unionByName(rejects.select("request_id"))
+    assert handled.count() == fetches.select("request_id").distinct().count()
+    envelope = spark.read.parquet(f"{out}/topic")
+    assert envelope.count() == published.count()
+    assert envelope.select("partition", "offset").distinct().count() == envelope.count()
