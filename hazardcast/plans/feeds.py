@@ -21,6 +21,9 @@ from hazardcast.sources.tables import (
 from hazardcast.sources.watchlists import city_requests, parse_station_list, station_requests
 
 TOPIC_NAME = "weather_obs"
+# Which of two readings of one station and hour is current: the one from the
+# later answer, then the greater request id, then the later position.
+READINGS_NEWEST_FIRST = ["fetched_at", "request_id", "pos"]
 READING_KEY = station.READING_KEY
 
 
@@ -216,22 +219,13 @@ def station_readings_upsert(spark: SparkSession, folder: str) -> DataFrame:
     in any order gives the same table."""
     cleaned = station.normalize(readings(spark, folder, keep=("fetched_at",)), keep=("fetched_at",))
     cleaned = cleaned.where(F.col("timestamp").isNotNull())
-    newest = latest_per_key(cleaned, ["station_id", "timestamp"], ["fetched_at", "request_id", "pos"])
     table = f"{run_folder(spark, 'station_readings')}/readings"
-    versioned.merge(newest, table, 0, ["station_id", "timestamp"])
+    versioned.merge(cleaned, table, 0, ["station_id", "timestamp"], order=READINGS_NEWEST_FIRST)
     cols = ["station_id", "timestamp", "location", "temperature", "pression", "humidite", "vent", "pluie_3h",
             "pluie_1h", "temperature_ressentie", "request_id", "fetched_at"]
     return versioned.read_latest(spark, table).select(*cols)
 
 
-def latest_per_key(df: DataFrame, keys, order) -> DataFrame:
-    """The row with the greatest ``order`` per key, via a struct maximum
-    (combined map-side, one bounded buffer per key)."""
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    best = df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("b"))
-    return best.select(*keys, *[F.col("b").getField(c).alias(c) for c in order + rest])
-
-
 # --- both feeds -------------------------------------------------------------
 
 def merge_feeds(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,10 +95,23 @@ def _null_safe_key_match(left: DataFrame, right: DataFrame, keys) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def merge(rows: DataFrame, path: str, version: int, keys, buckets: int = DEFAULT_BUCKETS) -> None:
+def _greatest_per_key(df: DataFrame, keys, order) -> DataFrame:
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    best = df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_best"))
+    return best.select(*keys, *[F.col("_best").getField(c).alias(c) for c in list(order) + rest])
+
+
+def merge(rows: DataFrame, path: str, version: int, keys, buckets: int = DEFAULT_BUCKETS,
+          order=None) -> None:
     """Version ``version`` of the buckets touched by ``rows``: their previous
     version with ``rows`` upserted by ``keys``.  Untouched buckets keep
-    their files and their version."""
+    their files and their version.
+
+    Without ``order`` an incoming row replaces the stored row of its key.
+    With ``order`` (column names) the row with the greatest order values
+    wins, stored or incoming, so merging batches in any order gives the
+    same table.
+    """
     spark = rows.sparkSession
     keys = list(keys)
     rows = rows.withColumn(BUCKET, bucket_of(keys, buckets)).persist()
@@ -110,8 +123,13 @@ def merge(rows: DataFrame, path: str, version: int, keys, buckets: int = DEFAULT
             prev_versions = _bucket_versions(existing, touched, below=version)
             if prev_versions:
                 prev = existing.where(_in_versions(prev_versions)).drop(VERSION)
-                kept = prev.join(rows, _null_safe_key_match(prev, rows, keys), "left_anti")
-                merged = kept.unionByName(rows.select(*prev.columns))
+                if order:
+                    merged = prev.unionByName(rows.select(*prev.columns))
+                else:
+                    kept = prev.join(rows, _null_safe_key_match(prev, rows, keys), "left_anti")
+                    merged = kept.unionByName(rows.select(*prev.columns))
+        if order:
+            merged = _greatest_per_key(merged, keys, list(order))
         # One task, and so one file, per touched bucket.
         _write(merged.repartition(BUCKET), path, version, by=(BUCKET, VERSION))
     finally:

@@ -110,3 +110,19 @@ def test_feed_sink_publishes_each_request_once(spark, sf001):
     envelope = spark.read.parquet(f"{out}/topic")
     assert envelope.count() == published.count()
     assert envelope.select("partition", "offset").distinct().count() == envelope.count()
+
+
+def test_ordered_merge_gives_the_same_table_in_any_order(spark, sf001):
+    from hazardcast.operators import station
+    from hazardcast.plans import feeds
+
+    cleaned = station.normalize(feeds.readings(spark, sf001, keep=("fetched_at",)), keep=("fetched_at",)) \
+        .where("timestamp IS NOT NULL")
+    early, late = cleaned.where("request_id % 2 = 0"), cleaned.where("request_id % 2 = 1")
+    keys, order = ["station_id", "timestamp"], feeds.READINGS_NEWEST_FIRST
+    out = run_folder(spark, "test_ordered_merge")
+    versioned.merge(late, f"{out}/a", 0, keys, order=order)
+    versioned.merge(early, f"{out}/a", 1, keys, order=order)
+    versioned.merge(cleaned, f"{out}/b", 0, keys, order=order)
+    assert same(versioned.read_latest(spark, f"{out}/a"), versioned.read_latest(spark, f"{out}/b").select(
+        *versioned.read_latest(spark, f"{out}/a").columns))
