@@ -30,8 +30,14 @@ ALERT_KEY = ["location", "nature"]
 
 
 def risk_state(records: DataFrame, keys=("location",), profile: str = rules.COMPAT,
-               lenient: bool = False) -> DataFrame:
-    """Streaming (or batch) risk state from topic records."""
+               lenient: bool = False, partitions: int | None = None) -> DataFrame:
+    """Streaming (or batch) risk state from topic records.  ``partitions``
+    spreads each micro-batch round-robin before decoding, for sources whose
+    large batches arrive in fewer splits than there are task slots; it is off
+    by default, as for batches of some ten thousand records the extra
+    shuffle costs more than the parallel parse saves."""
+    if partitions:
+        records = records.repartition(partitions)
     decoded = messages.decode(records, keep=(), lenient=lenient)
     labelled = risk.label(decoded, profile)
     if "day" in keys:
@@ -83,21 +89,25 @@ def start(state: DataFrame, sink: VersionedSink | None, checkpoint: str, output_
 def alert_stream(records: DataFrame, table: str, checkpoint: str, output_mode: str = "complete",
                  query_name: str = "risk_alerts", trigger: dict | None = None,
                  profile: str = rules.COMPAT,
-                 notify: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+                 notify: Callable[[DataFrame, int], None] | None = None,
+                 partitions: int | None = None) -> StreamingQuery:
     """The consumer job: alerts of every trigger into ``table``.  In update
     mode only changed locations are emitted and upserted by location and
     hazard.  ``notify`` receives each committed batch's alert rows."""
     keys = tuple(ALERT_KEY) if output_mode == "update" else None
     sink = VersionedSink(table, keys=keys, to_alerts=True, notify=notify)
-    return start(risk_state(records, profile=profile), sink, checkpoint, output_mode, query_name, trigger)
+    state = risk_state(records, profile=profile, partitions=partitions)
+    return start(state, sink, checkpoint, output_mode, query_name, trigger)
 
 
 def state_stream(records: DataFrame, table: str, checkpoint: str, output_mode: str = "complete",
-                 keys=("location",), query_name: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+                 keys=("location",), query_name: str | None = None, trigger: dict | None = None,
+                 partitions: int | None = None) -> StreamingQuery:
     """Running risk state per ``keys`` into ``table`` (replaced per trigger
     in complete mode, merged by ``keys`` in update mode)."""
     sink = VersionedSink(table, keys=tuple(keys) if output_mode == "update" else None)
-    return start(risk_state(records, keys=keys), sink, checkpoint, output_mode, query_name, trigger)
+    return start(risk_state(records, keys=keys, partitions=partitions), sink, checkpoint, output_mode, query_name,
+                 trigger)
 
 
 def drain(query: StreamingQuery) -> None:
