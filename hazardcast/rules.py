@@ -4,7 +4,7 @@ A band is (low, low_closed, high, high_closed, label); ``None`` means
 unbounded.  The first band that matches wins and a value that matches none
 gets the profile's default label.  Two profiles share the same code path:
 
-* ``compat``     the consumer's published rules, gaps and quirks included;
+* ``compat``     the established alert rules, gaps and quirks included;
 * ``corrected``  gap-free heat bands, no label for unreadable humidity, and
                  roll-ups by severity instead of by text order.
 """
