@@ -32,7 +32,7 @@ CORRECTED = "corrected"
 PROFILES = (COMPAT, CORRECTED)
 
 # Heat, on the temperature in degrees C.  The compat bands keep the gaps
-# [32, 33) and [39, 40) of the published rules.
+# [32, 33) and [39, 40) of the established rules.
 HEAT_BANDS = {
     COMPAT: [(27, True, 32, False, MODERATE), (33, True, 39, False, HIGH), (40, True, None, False, EXTREME)],
     CORRECTED: [(27, True, 33, False, MODERATE), (33, True, 40, False, HIGH), (40, True, None, False, EXTREME)],
