@@ -8,7 +8,7 @@ for that field alone); the lenient one also reads quoted decimals.  A value
 that is null, not JSON or not an object decodes to all nulls and is kept.
 """
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from hazardcast.functions.text import NUMBER_PATTERN, json_kind
 from hazardcast.schemas import (
@@ -22,11 +22,13 @@ def value_text(value_col: str = "value") -> Column:
     return F.col(value_col).cast("string")
 
 
-def _field_columns(d: Column, lenient: bool) -> list[Column]:
+def _field_columns(d: Column, lenient: bool, names: list[str]) -> list[Column]:
     if not lenient:
-        return [d.getField(n).alias(n) for n in OBSERVATION_NAMES]
+        return [d.getField(n).alias(n) for n in names]
     cols = []
     for name, dtype in OBSERVATION_FIELDS:
+        if name not in names:
+            continue
         raw = d.getField(name)
         if name in FLOAT_FIELDS:
             # A JSON number comes back as its text, a non-finite one as a
@@ -43,18 +45,22 @@ def _field_columns(d: Column, lenient: bool) -> list[Column]:
 
 
 def decode(df: DataFrame, keep=("topic", "partition", "offset"), value_col: str = "value",
-           lenient: bool = False) -> DataFrame:
-    """``keep`` columns (names or columns) followed by the 13 decoded fields.
+           lenient: bool = False, fields=None) -> DataFrame:
+    """``keep`` columns (names or columns) followed by the decoded fields:
+    all 13, or only ``fields`` (in schema order) when a job needs fewer.
 
     The value is parsed once into a struct, and the fields are read from
     that struct in a second projection.  Reading each field straight off
-    the parse would let the optimizer split it into one parse per field.
+    the parse would let the optimizer split it into one parse per field;
+    parsing only the fields a job reads saves the conversion of the rest.
     """
-    schema = OBSERVATION_TEXT_SCHEMA if lenient else OBSERVATION_SCHEMA
+    names = [n for n in OBSERVATION_NAMES if fields is None or n in fields]
+    full = OBSERVATION_TEXT_SCHEMA if lenient else OBSERVATION_SCHEMA
+    schema = T.StructType([f for f in full.fields if f.name in names])
     keep_cols = [F.col(c) if isinstance(c, str) else c for c in keep]
     parsed = df.select(*keep_cols, F.from_json(value_text(value_col), schema).alias("_observation"))
     kept = [c for c in parsed.columns if c != "_observation"]
-    return parsed.select(*kept, *_field_columns(F.col("_observation"), lenient))
+    return parsed.select(*kept, *_field_columns(F.col("_observation"), lenient, names))
 
 
 def with_value_kind(df: DataFrame, value_col: str = "value") -> DataFrame:

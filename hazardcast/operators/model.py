@@ -16,6 +16,8 @@ from hazardcast import rules
 from hazardcast.functions.text import decimal_or_null
 
 FEATURES = ["h", "temperature", "pression", "vent"]
+# Observation fields the model reads.
+INPUTS = ["humidite", "temperature", "pression", "vent", "description"]
 
 
 def with_features(obs: DataFrame) -> DataFrame:

@@ -17,6 +17,10 @@ from hazardcast.functions.risk import is_harmful, label_of_rank, risk_label_colu
 from hazardcast.schemas import ALERT_COLUMNS, NATURES, RISK_COLUMNS
 
 
+# Observation fields that the labels and the roll-up read.
+LABEL_INPUTS = ["location", "timestamp", "humidite", "description", "temperature", "vent"]
+
+
 def label(df: DataFrame, profile: str = rules.COMPAT) -> DataFrame:
     """Adds the five ``risque_*`` columns."""
     return df.withColumns(risk_label_columns(profile))

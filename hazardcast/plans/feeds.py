@@ -253,4 +253,4 @@ def feeds_to_alerts(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_folder(spark, 'feeds_to_alerts')}/topic"
     topic_sink.publish(encode_messages(spark, folder), TOPIC_NAME, envelope_path=path)
     published = spark.read.parquet(path)
-    return risk.alerts(messages.decode(published, keep=()))
+    return risk.alerts(messages.decode(published, keep=(), fields=risk.LABEL_INPUTS))

@@ -23,9 +23,10 @@ def topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def observations(spark: SparkSession, folder: str, lenient: bool = False, distinct: bool = True,
-                 keep=tuple(RECORD_KEY)) -> DataFrame:
-    """Decoded observations with their record key (and ``keep`` columns)."""
-    decoded = messages.decode(topic(spark, folder), keep=keep, lenient=lenient)
+                 keep=tuple(RECORD_KEY), fields=None) -> DataFrame:
+    """Decoded observations (all fields, or only ``fields``) with their
+    record key (and ``keep`` columns)."""
+    decoded = messages.decode(topic(spark, folder), keep=keep, lenient=lenient, fields=fields)
     return distinct_records(decoded) if distinct else decoded
 
 
@@ -52,7 +53,7 @@ def decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _single_label(spark, folder, column, expr) -> DataFrame:
-    return observations(spark, folder).select(*RECORD_KEY, expr.alias(column))
+    return observations(spark, folder, fields=risk.LABEL_INPUTS).select(*RECORD_KEY, expr.alias(column))
 
 
 def risk_rain(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,12 +86,14 @@ def risk_humidity_corrected(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_labels(spark: SparkSession, folder: str) -> DataFrame:
     """All five labels per record, as the consumer computes them before grouping."""
-    return risk.label(observations(spark, folder)).select(*RECORD_KEY, "location", "timestamp", *RISK_COLUMNS)
+    labelled = risk.label(observations(spark, folder, fields=risk.LABEL_INPUTS))
+    return labelled.select(*RECORD_KEY, "location", "timestamp", *RISK_COLUMNS)
 
 
 def _labelled_all(spark, folder, profile=rules.COMPAT, lenient=False) -> DataFrame:
     """Every landed row decoded and labelled, copies included (for maxima)."""
-    return risk.label(observations(spark, folder, lenient=lenient, distinct=False), profile)
+    return risk.label(observations(spark, folder, lenient=lenient, distinct=False, fields=risk.LABEL_INPUTS),
+                      profile)
 
 
 def risk_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +128,8 @@ def risk_alert_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_alert_backfill_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """The backfill with lenient decoding and the corrected profile."""
-    return risk.alerts(observations(spark, folder, lenient=True, distinct=False), rules.CORRECTED)
+    obs = observations(spark, folder, lenient=True, distinct=False, fields=risk.LABEL_INPUTS)
+    return risk.alerts(obs, rules.CORRECTED)
 
 
 def alert_counts_by_hazard(spark: SparkSession, folder: str) -> DataFrame:

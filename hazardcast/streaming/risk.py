@@ -38,7 +38,7 @@ def risk_state(records: DataFrame, keys=("location",), profile: str = rules.COMP
     shuffle costs more than the parallel parse saves."""
     if partitions:
         records = records.repartition(partitions)
-    decoded = messages.decode(records, keep=(), lenient=lenient)
+    decoded = messages.decode(records, keep=(), lenient=lenient, fields=risk.LABEL_INPUTS)
     labelled = risk.label(decoded, profile)
     if "day" in keys:
         labelled = labelled.withColumn("day", risk.daily_key())
