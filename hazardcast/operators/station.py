@@ -118,3 +118,30 @@ def as_observations(readings: DataFrame, keep=tuple(READING_KEY)) -> DataFrame:
 def bad_number(text: Column) -> Column:
     """Null, empty or not a decimal number."""
     return decimal_or_null(text).isNull()
+
+
+# Largest station directory joined by broadcast; a bigger one is joined by
+# shuffling both sides on the station id.
+BROADCAST_DIRECTORY_ROWS = 1_000_000
+
+
+def directory(fetches: DataFrame) -> DataFrame:
+    """Current name of every listed station id across all usable answers:
+    the name in the latest answer (by fetched_at, then request_id) that
+    lists the id, the last listing inside that answer winning.  One row per
+    id, combined map-side."""
+    answers = parse_answers(fetches).where(F.col("reject_reason").isNull())
+    listings = answers.select(
+        "request_id", "fetched_at", F.posexplode("d.stations").alias("i", "s")).where(F.col("s.id").isNotNull())
+    best = listings.groupBy(F.col("s.id").alias("station_id")).agg(
+        F.max(F.struct("fetched_at", "request_id", "i", F.col("s.name").alias("name"))).alias("b"))
+    return best.select("station_id", F.col("b.name").alias("name"), F.col("b.fetched_at").alias("listed_at"))
+
+
+def with_directory_names(readings: DataFrame, names: DataFrame) -> DataFrame:
+    """Adds ``directory_name`` to readings by station id.  The directory is
+    broadcast only when its counted size is within
+    ``BROADCAST_DIRECTORY_ROWS``; beyond that both sides shuffle."""
+    names = names.select("station_id", F.col("name").alias("directory_name"))
+    small = names.limit(BROADCAST_DIRECTORY_ROWS + 1).count() <= BROADCAST_DIRECTORY_ROWS
+    return readings.join(F.broadcast(names) if small else names, "station_id", "left")

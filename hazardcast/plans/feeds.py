@@ -226,6 +226,23 @@ def station_readings_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return versioned.read_latest(spark, table).select(*cols)
 
 
+def station_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Current name of each station id listed in any usable answer."""
+    return station.directory(read_table(spark, folder, STATION_FETCHES))
+
+
+def unlisted_readings_named(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings whose own answer does not list their station, named from
+    the station directory of all answers; ``name`` stays null for an id no
+    answer ever listed."""
+    fetches = read_table(spark, folder, STATION_FETCHES)
+    unlisted = readings(spark, folder).where(F.col("name").isNull()).select(*READING_KEY)
+    # Stored once, so sizing it for the join does not parse every answer again.
+    names = land(station.directory(fetches), f"{run_folder(spark, 'station_directory')}/directory")
+    named = station.with_directory_names(unlisted, names)
+    return named.select(*READING_KEY, F.col("directory_name").alias("name"))
+
+
 # --- both feeds -------------------------------------------------------------
 
 def merge_feeds(spark: SparkSession, folder: str) -> DataFrame:

@@ -275,7 +275,31 @@ decoded AS (SELECT * FROM city_rows UNION ALL SELECT * FROM station_rows),
 {labelled()}, {_ROLLUP}, {_UNPIVOT}
 {_FORMAT} FROM long WHERE {_HARMFUL}"""
 
+_DIRECTORY = """all_listings AS (
+  SELECT a.request_id, a.fetched_at, json_extract_string(s, '$.id') AS id, json_extract_string(s, '$.name') AS name, i
+  FROM (SELECT request_id, fetched_at, unnest(json_extract(stations, '$[*]')) AS s,
+               unnest(range(CAST(json_array_length(stations) AS BIGINT))) AS i
+        FROM usable WHERE json_type(stations) = 'ARRAY') a
+),
+directory AS (
+  SELECT id AS station_id, name, listed_at FROM (
+    SELECT id, name, fetched_at AS listed_at,
+           row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, request_id DESC, i DESC) AS n
+    FROM all_listings WHERE id IS NOT NULL) t
+  WHERE n = 1
+)"""
+
+STATION_DIRECTORY_SQL = f"""WITH {_READINGS}, {_DIRECTORY}
+SELECT station_id, name, listed_at FROM directory"""
+
+UNLISTED_READINGS_NAMED_SQL = f"""WITH {_READINGS}, {_DIRECTORY}
+SELECT r.request_id, r.station_id, r.pos, d.name
+FROM readings r LEFT JOIN directory d ON d.station_id = r.station_id
+WHERE r.name IS NULL"""
+
 ORACLES = {
+    "station_directory": STATION_DIRECTORY_SQL,
+    "unlisted_readings_named": UNLISTED_READINGS_NAMED_SQL,
     "merge_feeds": MERGE_FEEDS_SQL,
     "feeds_to_alerts": FEEDS_TO_ALERTS_SQL,
     "flatten_city": FLATTEN_CITY_SQL,
