@@ -30,7 +30,7 @@ ALERT_KEY = ["location", "nature"]
 
 
 def risk_state(records: DataFrame, keys=("location",), profile: str = rules.COMPAT,
-               lenient: bool = False, partitions: int | None = None) -> DataFrame:
+               lenient: bool | None = None, partitions: int | None = None) -> DataFrame:
     """Streaming (or batch) risk state from topic records.  ``partitions``
     spreads each micro-batch round-robin before decoding, for sources whose
     large batches arrive in fewer splits than there are task slots; it is off
@@ -38,6 +38,9 @@ def risk_state(records: DataFrame, keys=("location",), profile: str = rules.COMP
     shuffle costs more than the parallel parse saves."""
     if partitions:
         records = records.repartition(partitions)
+    if lenient is None:
+        # The corrected profile also reads quoted numbers, as its backfill does.
+        lenient = profile == rules.CORRECTED
     decoded = messages.decode(records, keep=(), lenient=lenient, fields=risk.LABEL_INPUTS)
     labelled = risk.label(decoded, profile)
     if "day" in keys:

@@ -126,3 +126,14 @@ def test_ordered_merge_gives_the_same_table_in_any_order(spark, sf001):
     versioned.merge(cleaned, f"{out}/b", 0, keys, order=order)
     assert same(versioned.read_latest(spark, f"{out}/a"), versioned.read_latest(spark, f"{out}/b").select(
         *versioned.read_latest(spark, f"{out}/a").columns))
+
+
+def test_corrected_stream_equals_corrected_backfill(spark, sf001):
+    from hazardcast import rules
+
+    out = run_folder(spark, "test_corrected_stream")
+    land_in_files(spark, sf001, f"{out}/landing", parts=2)
+    q = risk_streams.alert_stream(landed_stream(spark, f"{out}/landing", max_files_per_trigger=1),
+                                  f"{out}/alerts", f"{out}/cp", trigger=TO_END, profile=rules.CORRECTED)
+    risk_streams.run_to_end(q)
+    assert same(risk_streams.latest(spark, f"{out}/alerts"), topic.risk_alert_backfill_corrected(spark, sf001))
