@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardcast.llm import decontaminate, near_copies, packing, quality, repeats, sharding
+from hazardcast.llm import decontaminate, languages, licenses, near_copies, packing, quality, repeats, scoring, sharding
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -62,3 +62,18 @@ def uniform_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their 4-word shingles."""
     return near_copies.near_copies(table(spark, folder, "documents"), size=4, percent=85)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document states, and where."""
+    return licenses.find_licenses(table(spark, folder, "documents")).withColumn("n_licenses", F.size("licenses"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of each document under word counts and under a hidden Markov model."""
+    return scoring.score_texts(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document from its text, its declared language and its source."""
+    return languages.identify_languages(table(spark, folder, "documents"))

@@ -20,7 +20,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardcast.llm.components import connected_components
@@ -155,16 +155,18 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
     scratch = Scratch(docs.sparkSession, "near_copies")
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     found = scratch.land(find_sets(texts, size, percent), "found")
-    entries = found.where("name is not null").select("name", F.explode("entries").alias("entry"))
-    shared = (entries.groupBy("entry").agg(F.min("name").alias("low"), F.max("name").alias("high"))
-              .where("low != high").select("entry", "low"))
-    index = scratch.land(entries.join(shared, "entry").distinct(), "index")
+    same_entry = Window.partitionBy("entry")
+    index = scratch.land(
+        found.where("name is not null").select("name", F.explode("entries").alias("entry"))
+        .withColumn("low", F.min("name").over(same_entry)).withColumn("high", F.max("name").over(same_entry))
+        .where("low != high").select("entry", "name", "low").distinct(), "index")
+    documents = scratch.land(found.select("doc_id", "items", "name"), "documents")
+    scratch.drop("found")
 
     # One document stands for each set that has candidates.
-    chosen = (found.join(index.select("name").distinct(), "name").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
+    chosen = (documents.join(index.select("name").distinct(), "name").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
               .select("doc_id").distinct())
-    sets = scratch.land(find_sets(texts.join(chosen, "doc_id"), size, None).select("name", "entries")
-                        .dropDuplicates(["name"]), "sets")
+    sets = scratch.land(find_sets(texts.join(chosen, "doc_id"), size, None).select("name", "entries"), "sets")
 
     # First the least set of the entries that each one shares most often; then all pairs that are still apart.
     hubs = (index.where("name != low").groupBy("name", "low").count().groupBy("name")
@@ -180,11 +182,11 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
              .where("at_a < at_b").select("a", "b").distinct())
     more = scratch.land(verified(scratch.land(pairs, "pairs"), sets, percent), "more")
     groups = connected_components(links.union(more), scratch, "all")
-    nodes = found.groupBy("name").agg(F.min("doc_id").alias("first"))
+    nodes = documents.groupBy("name").agg(F.min("doc_id").alias("first"))
     named = (nodes.join(groups, nodes["name"] == groups["node"], "left")
              .select("name", "first", F.coalesce("component", "name").alias("component")))
     least = named.groupBy("component").agg(F.min("first").alias("component_id"))
     by_name = named.join(least, "component").select("name", "component_id")
-    return (found.select("doc_id", "items", "name").join(by_name, "name", "left")
+    return (documents.select("doc_id", "items", "name").join(by_name, "name", "left")
             .select("doc_id", F.col("items").alias("n_shingles"),
                     F.when(F.col("name").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from hazardcast.llm.work import Scratch, row_key
 
@@ -149,7 +150,9 @@ def cut_repeats(docs: DataFrame, length: int = 400, doc_id: str = "doc_id", text
     windows = (repeated_windows(texts, length, scratch).groupBy("row")
                .agg(F.collect_set(F.struct("start", "span")).alias("windows")))
     joined = texts.join(windows, "row", "left").select("doc_id", "bytes", "windows")
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    spans = ArrayType(StructType().add("start", "long").add("bytes", "long"))
+    layout = (StructType().add("doc_id", texts.schema["doc_id"].dataType).add("n_bytes", "long").add("kept", "binary")
+              .add("spans", spans))
 
     def cut(batches):
         for batch in batches:
@@ -169,5 +172,4 @@ def cut_repeats(docs: DataFrame, length: int = 400, doc_id: str = "doc_id", text
                 "kept": pa.array(kept, pa.binary()),
                 "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("bytes", pa.int64())])))})
 
-    return joined.mapInArrow(cut, f"doc_id {id_type}, n_bytes long, kept binary, "
-                                  "spans array<struct<start: long, bytes: long>>")
+    return joined.mapInArrow(cut, layout)
