@@ -6,13 +6,15 @@ their sizes.  For each band of sizes the universe of items is divided into
 more than H segments by a hash, so that two such sets have the same items in
 at least one segment: its content is indexed.
 
-Sets are alike in an empty segment too, which says nothing.  A band therefore
-has a few segments to spare, as many as make its index smallest; empty ones
-are left out.  A set with more empty segments than that is indexed by half as
-many, larger segments instead, where the pair differs by at most one item in
-some segment: there each content is indexed with all ways to delete one item.
-Both sets of a pair that only agrees in empty segments are of that kind, so
-no pair is lost.  Candidates are verified with their whole sets.
+Sets are alike in an empty segment too, which says nothing, and a common
+phrase alone may fill a segment.  A band therefore has some segments to spare.
+Each set leaves out that many: its empty ones, then those whose content is
+most frequent in the corpus.  As similar sets agree in one segment more than
+they leave out, they still meet.  A set with more empty segments than spare
+ones is indexed by half as many, larger segments too, where the pair differs
+by at most one item in some segment: there each content is indexed with all
+ways to delete one item.  Both sets of a pair that only agrees in empty
+segments are of that kind.  Candidates are verified with their whole sets.
 """
 
 import functools
@@ -83,14 +85,18 @@ def allocation(band: int, percent: int) -> tuple[int, int, int]:
         few = sum(math.exp(i * math.log(empty) - empty - math.lgamma(i + 1)) for i in range(spare + 1))
         return segments + (1 - few) * (low + segments)
 
-    return differ, min(range(differ // 2 + 2), key=cost) if differ else 0, differ // 2 + 1
+    spare = min(range(differ // 2 + 2), key=cost) + 2 + differ // 16 if differ else 0
+    return differ, spare, differ // 2 + 1
 
 
-def signatures(items: np.ndarray, percent: int) -> np.ndarray:
-    """Index entries of a set: for its own band, and for the next one, where larger partners are."""
+def signatures(items: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """Index entries of a set for its own band and for the next one, where larger
+    partners are, and how many it may leave out of those.  Entries of bands with
+    even numbers are even, and so come first in the second list."""
     own = int(np.searchsorted(bands(percent), len(items), side="right")) - 1
-    out = []
+    out, leave = [], [0, 0]
     for band in (own, own + 1):
+        lowest = np.uint64(band % 2)
         differ, spare, larger = allocation(band, percent)
 
         def contents(segments: int, level: int, band: int = band):
@@ -102,35 +108,46 @@ def signatures(items: np.ndarray, percent: int) -> np.ndarray:
             return seed, place, value, first, np.add.reduceat(value, first)
 
         seed, place, value, first, content = contents(differ + 1 + spare, 0)
-        out.append(mixed(content + mixed(place[first] + seed)))
-        if differ + 1 + spare - len(first) > spare:
+        entries = [mixed(content + mixed(place[first] + seed))]
+        leave[band % 2] = max(0, len(first) - differ - 1)
+        if len(first) < differ + 1:
             seed, place, value, first, content = contents(larger, 1)
             every = np.zeros(larger, np.uint64)
             every[place[first].astype(np.int64)] = content
             names = mixed(np.arange(larger, dtype=np.uint64) + seed)
-            out += [mixed(every + names), mixed(every[place.astype(np.int64)] - value + names[place.astype(np.int64)])]
-    return np.unique(np.concatenate(out))
+            entries += [mixed(every + names), mixed(every[place.astype(np.int64)] - value + names[place.astype(np.int64)])]
+        out += [(e & ~np.uint64(1)) | lowest for e in entries]
+    return np.unique(np.concatenate(out)), leave
+
+
+def parities(items: np.ndarray) -> np.ndarray:
+    """Whether the number of items in each of 512 cells is odd, as 8 numbers of 64 bits.
+    Two sets have at least as many differences as their parities."""
+    odd = np.bincount((mixed(items) >> np.uint64(55)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def find_sets(docs: DataFrame, size: int, percent: int | None) -> DataFrame:
-    """doc_id, items (number), name (hash of the set) and entries: the index
-    entries for ``percent``, or the shingles themselves without it."""
+    """doc_id, items (number), name (hash of the set), entries and marks: the
+    index entries for ``percent`` and how many may be left out, or without it
+    the shingles themselves and their parities."""
     def find(batches):
         import xxhash
 
         known = WordHashes()
         for batch in batches:
             sets = [shingles(t.as_py(), size, known) for t in batch.column(1)]
-            entries = [x if percent is None or not len(x) else signatures(x, percent) for x in sets]
+            entries, marks = zip(*((x, parities(x)) if percent is None or not len(x) else signatures(x, percent) for x in sets),
+                                 strict=True) if sets else ((), ())
             ends = np.cumsum([0, *map(len, entries)])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0), "items": pa.array([len(x) for x in sets], pa.int64()),
                 "name": pa.array([xxhash.xxh3_64_intdigest(x.tobytes()) - (1 << 63) if len(x) else None for x in sets], pa.int64()),
                 "entries": pa.LargeListArray.from_arrays(ends, np.concatenate([*entries, np.empty(0, np.uint64)]).view(np.int64))
-                .cast(pa.list_(pa.int64()))})
+                .cast(pa.list_(pa.int64())), "marks": pa.array(marks, pa.list_(pa.int64()))})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(find, f"doc_id {id_type}, items long, name long, entries array<long>")
+    return docs.mapInArrow(find, f"doc_id {id_type}, items long, name long, entries array<long>, marks array<long>")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -156,30 +173,44 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     found = scratch.land(find_sets(texts, size, percent), "found")
     same_entry = Window.partitionBy("entry")
-    index = scratch.land(
+    shared = scratch.land(
         found.where("name is not null").select("name", F.explode("entries").alias("entry"))
         .withColumn("low", F.min("name").over(same_entry)).withColumn("high", F.max("name").over(same_entry))
-        .where("low != high").select("entry", "name", "low").distinct(), "index")
-    documents = scratch.land(found.select("doc_id", "items", "name"), "documents")
+        .withColumn("documents", F.count("*").over(same_entry))
+        .where("low != high").select("entry", "name", "documents").distinct(), "shared")
+    documents = scratch.land(found.select("doc_id", "items", "name", "marks"), "documents")
     scratch.drop("found")
+    frequent = Window.partitionBy("name", F.pmod("entry", F.lit(2))).orderBy(F.desc("documents"), "entry")
+    index = scratch.land(
+        shared.withColumn("nth", F.row_number().over(frequent))
+        .join(documents.where("name is not null").select("name", "marks").distinct(), "name")
+        .where(F.col("nth") > F.get("marks", F.pmod("entry", F.lit(2)).cast("int"))).select("entry", "name"), "index")
 
     # One document stands for each set that has candidates.
     chosen = (documents.join(index.select("name").distinct(), "name").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
               .select("doc_id").distinct())
-    sets = scratch.land(find_sets(texts.join(chosen, "doc_id"), size, None).select("name", "entries"), "sets")
-
-    # First the least set of the entries that each one shares most often; then all pairs that are still apart.
-    hubs = (index.where("name != low").groupBy("name", "low").count().groupBy("name")
-            .agg(F.max_by("low", F.struct("count", "low")).alias("b")).select(F.col("name").alias("a"), "b"))
-    links = scratch.land(verified(hubs, sets, percent), "links")
+    sets = scratch.land(find_sets(texts.join(chosen, "doc_id"), size, None)
+                        .select("name", "items", "entries", "marks"), "sets")
+
+    # First each set with one that shares most entries, among its neighbours there in the order of the least and of
+    # the greatest shingle, which similar sets mostly have in common; then all pairs that are still apart.
+    ends = index.join(sets.select("name", F.get("entries", F.lit(0)).alias("first"), F.element_at("entries", -1).alias("last"))
+                      .distinct(), "name")
+    near = [ends.select(F.lit(end).alias("end"), "name", F.lag("name").over(same_entry.orderBy(end, "name")).alias("b"))
+            for end in ("first", "last")]
+    tried = (near[0].union(near[1]).where("b is not null").groupBy("end", "name", "b").count().groupBy("end", "name")
+             .agg(F.max_by("b", F.struct("count", "b")).alias("b")).select(F.col("name").alias("a"), "b").distinct())
+    links = scratch.land(verified(tried, sets, percent), "links")
     joined = scratch.land(connected_components(links, scratch, "first"), "joined")
     placed = index.join(joined, index["name"] == joined["node"], "left").select(
         "entry", "name", F.coalesce("component", "name").alias("at"))
     apart = placed.groupBy("entry").agg(F.min("at").alias("low"), F.max("at").alias("high")).where("low != high").select("entry")
-    left = placed.join(apart, "entry")
-    pairs = (left.select("entry", F.col("name").alias("a"), F.col("at").alias("at_a"))
-             .join(left.select("entry", F.col("name").alias("b"), F.col("at").alias("at_b")), "entry")
-             .where("at_a < at_b").select("a", "b").distinct())
+    left = placed.join(apart, "entry").join(sets.select("name", "items", "marks").distinct(), "name")
+    # Pairs whose parities alone differ too much are refused before they leave the join.
+    differ = sum(F.bit_count(F.col("a.marks")[i].bitwiseXOR(F.col("b.marks")[i])) for i in range(8))
+    pairs = (left.alias("a").join(left.alias("b"), (F.col("a.entry") == F.col("b.entry")) & (F.col("a.at") < F.col("b.at"))
+                                  & ((100 + percent) * differ <= (100 - percent) * (F.col("a.items") + F.col("b.items"))))
+             .select(F.col("a.name").alias("a"), F.col("b.name").alias("b")).distinct())
     more = scratch.land(verified(scratch.land(pairs, "pairs"), sets, percent), "more")
     groups = connected_components(links.union(more), scratch, "all")
     nodes = documents.groupBy("name").agg(F.min("doc_id").alias("first"))
