@@ -67,9 +67,17 @@ def hour_start(ts) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 3600) * 3600)
 
 
+def single_json(text, schema: str) -> Column:
+    """The text read as one JSON value of ``schema``; null if it is another
+    one, is followed by more text, or uses single quotes.  As the only
+    element of an array, the text must end where its value does."""
+    alone = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    return F.get(F.filter(F.array(alone), lambda a: F.size(a) == 1), F.lit(0))[0]
+
+
 def is_json_object(text) -> Column:
     """True when the text parses as one JSON object (NaN numbers allowed)."""
-    return F.from_json(_col(text), "map<string,string>").isNotNull()
+    return single_json(text, "map<string,string>").isNotNull()
 
 
 def json_kind(text) -> Column:

@@ -10,11 +10,13 @@ that is null, not JSON or not an object decodes to all nulls and is kept.
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from hazardcast.functions.text import NUMBER_PATTERN, json_kind
+from hazardcast.functions.text import NUMBER_PATTERN, json_kind, single_json
 from hazardcast.schemas import (
     FLOAT_FIELDS, OBSERVATION_FIELDS, OBSERVATION_NAMES, OBSERVATION_SCHEMA, OBSERVATION_TEXT_SCHEMA,
 )
 
+# A quoted NaN or infinity in one of the numeric fields: it is text, not a number.
+QUOTED_NOT_FINITE = r'("(?:' + "|".join(FLOAT_FIELDS) + r')"\s*:\s*)"(NaN|[+-]?INF|[+-]?Infinity)"'
 _NON_FINITE = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity"}
 
 
@@ -58,7 +60,10 @@ def decode(df: DataFrame, keep=("topic", "partition", "offset"), value_col: str
     full = OBSERVATION_TEXT_SCHEMA if lenient else OBSERVATION_SCHEMA
     schema = T.StructType([f for f in full.fields if f.name in names])
     keep_cols = [F.col(c) if isinstance(c, str) else c for c in keep]
-    parsed = df.select(*keep_cols, F.from_json(value_text(value_col), schema).alias("_observation"))
+    text = value_text(value_col)
+    if not lenient:
+        text = F.regexp_replace(text, QUOTED_NOT_FINITE, "$1null")
+    parsed = df.select(*keep_cols, single_json(text, schema.simpleString()).alias("_observation"))
     kept = [c for c in parsed.columns if c != "_observation"]
     return parsed.select(*kept, *_field_columns(F.col("_observation"), lenient, names))
 
@@ -82,12 +87,20 @@ def new_key() -> Column:
     return F.expr("uuid()").cast("binary")
 
 
+def named_key(feed: str, columns) -> Column:
+    """A UUID that the feed's name and ``columns`` decide, as its 36 ASCII bytes."""
+    digest = F.md5(F.to_json(F.struct(F.lit(feed), *columns)))
+    return F.regexp_replace(digest, "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "$1-$2-3$3-8$4-$5").cast("binary")
+
+
 def message_value(columns=None) -> Column:
     """The 13 observation fields as one UTF-8 JSON object, nulls written as
     null; a field missing from ``columns`` (when given) is written as null."""
     present = set(OBSERVATION_NAMES if columns is None else columns)
     fields = [(F.col(n) if n in present else F.lit(None)).cast(t).alias(n) for n, t in OBSERVATION_FIELDS]
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
+    text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    # Spark quotes numbers that are not finite; written bare, the strict decoder reads them back.
+    return F.regexp_replace(text, QUOTED_NOT_FINITE, "$1$2").cast("binary")
 
 
 def encode(df: DataFrame) -> DataFrame:

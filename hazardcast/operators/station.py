@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from hazardcast import rules
 from hazardcast.functions.text import decimal_or_null, is_json_object
 from hazardcast.functions.weather import feels_like, fill_rain
-from hazardcast.schemas import OBSERVATION_FIELDS, READING_FIELDS, READINGS_SCHEMA, STATION_BODY_SCHEMA
+from hazardcast.schemas import OBSERVATION_FIELDS, READING_FIELDS, READING_SCHEMA, STATION_BODY_SCHEMA
 
 PARAMS_KEY = "_params"
 READING_KEY = ["request_id", "station_id", "pos"]
@@ -38,19 +38,19 @@ def explode_hourly(fetches: DataFrame, keep=()) -> DataFrame:
     """One row per reading of each usable answer (copies not removed here):
     request_id, station_id (the hourly key), pos (0-based), the reading's
     values as text, and ``name`` from the same answer's station list."""
-    answers = parse_answers(fetches).where(F.col("reject_reason").isNull())
-    series = answers.select(
-        "request_id", *keep, F.col("d.stations").alias("stations"),
-        F.explode(F.map_filter("d.hourly", lambda k, v: k != PARAMS_KEY)).alias("station_id", "raw"))
-    readings = series.select(
-        "request_id", *keep, "station_id", "stations",
-        F.posexplode(F.from_json("raw", READINGS_SCHEMA)).alias("pos", "r"))
+    # Unusable answers have nothing to explode.  A filter would be pushed below the parse and repeat it.
+    usable = F.when(F.col("reject_reason").isNull(), F.map_filter("d.hourly", lambda k, v: k != PARAMS_KEY))
+    series = parse_answers(fetches).select(
+        "request_id", *keep, F.col("d.stations").alias("stations"), F.explode(usable).alias("station_id", "raw"))
     same_id = F.filter("stations", lambda s: s.getField("id") == F.col("station_id"))
-    name = F.try_element_at(same_id, F.lit(-1)).getField("name")
-    return readings.select(
+    # Elements are parsed one by one, so that one of another kind leaves the others alone.
+    readings = series.select(
+        "request_id", *keep, "station_id", F.try_element_at(same_id, F.lit(-1)).getField("name").alias("name"),
+        F.posexplode(F.from_json("raw", "array<string>")).alias("pos", "one"))
+    parsed = readings.withColumn("r", F.from_json("one", READING_SCHEMA))
+    return parsed.select(
         "request_id", *keep, "station_id", "pos",
-        *[F.col("r").getField(f).alias(f) for f in READING_FIELDS],
-        name.alias("name"))
+        *[F.col("r").getField(f).alias(f) for f in READING_FIELDS], "name")
 
 
 def normalize(readings: DataFrame, profile: str = rules.COMPAT, keep=()) -> DataFrame:
@@ -120,11 +120,6 @@ def bad_number(text: Column) -> Column:
     return decimal_or_null(text).isNull()
 
 
-# Largest station directory joined by broadcast; a bigger one is joined by
-# shuffling both sides on the station id.
-BROADCAST_DIRECTORY_ROWS = 1_000_000
-
-
 def directory(fetches: DataFrame) -> DataFrame:
     """Current name of every listed station id across all usable answers:
     the name in the latest answer (by fetched_at, then request_id) that
@@ -139,9 +134,6 @@ def directory(fetches: DataFrame) -> DataFrame:
 
 
 def with_directory_names(readings: DataFrame, names: DataFrame) -> DataFrame:
-    """Adds ``directory_name`` to readings by station id.  The directory is
-    broadcast only when its counted size is within
-    ``BROADCAST_DIRECTORY_ROWS``; beyond that both sides shuffle."""
+    """Adds ``directory_name`` to readings by station id."""
     names = names.select("station_id", F.col("name").alias("directory_name"))
-    small = names.limit(BROADCAST_DIRECTORY_ROWS + 1).count() <= BROADCAST_DIRECTORY_ROWS
-    return readings.join(F.broadcast(names) if small else names, "station_id", "left")
+    return readings.join(names, "station_id", "left")

@@ -12,6 +12,7 @@ folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazardcast.operators import risk
 from hazardcast.schemas import ALERT_COLUMNS, RISK_STATE_COLUMNS
 from hazardcast.sources.tables import CITY_FETCHES, STATION_FETCHES, TOPIC, run_folder
 from hazardcast.streaming import landing, risk as risk_streams
@@ -29,7 +30,8 @@ def _alerts(spark: SparkSession, folder: str, job: str, output_mode: str, trigge
         risk_streams.drain(q)
     else:
         risk_streams.run_to_end(q)
-    return risk_streams.latest(spark, f"{out}/alerts").select(*ALERT_COLUMNS)
+    schema = risk.alerts_from_state(risk_streams.risk_state(records)).schema
+    return risk_streams.latest(spark, f"{out}/alerts", schema).select(*ALERT_COLUMNS)
 
 
 def risk_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +58,7 @@ def _state(spark: SparkSession, folder: str, job: str, output_mode: str, keys) -
     q = risk_streams.state_stream(records, f"{out}/state", f"{out}/checkpoint", output_mode=output_mode,
                                   keys=keys, query_name=job, trigger=TO_END)
     risk_streams.run_to_end(q)
-    return risk_streams.latest(spark, f"{out}/state")
+    return risk_streams.latest(spark, f"{out}/state", risk_streams.risk_state(records, keys=keys).schema)
 
 
 def stream_risk_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,19 +79,21 @@ def observation_landing_stream(spark: SparkSession, folder: str) -> DataFrame:
     a quarantine table beside it."""
     out = run_folder(spark, "observation_landing")
     sink = landing.LandingSink(f"{out}/observations", f"{out}/quarantine")
-    q = landing.start_foreach(landed_stream(spark, folder, TOPIC), sink, f"{out}/checkpoint",
+    records = landed_stream(spark, folder, TOPIC)
+    q = landing.start_foreach(records, sink, f"{out}/checkpoint",
                               query_name="observation_landing", trigger=TO_END)
     risk_streams.run_to_end(q)
-    return spark.read.parquet(f"{out}/observations").select(*landing.LANDED_COLUMNS)
+    return landing.read_or_empty(spark, f"{out}/observations", sink.decoded(records).schema).select(*landing.LANDED_COLUMNS)
 
 
 def _feed(spark: SparkSession, folder: str, feed: str, table: str) -> DataFrame:
     out = run_folder(spark, f"stream_{feed}_feed")
     sink = landing.FeedSink(f"{out}/published", f"{out}/topic", f"{out}/rejects", feed)
-    q = landing.start_foreach(landed_stream(spark, folder, table), sink, f"{out}/checkpoint",
+    answers = landed_stream(spark, folder, table)
+    q = landing.start_foreach(answers, sink, f"{out}/checkpoint",
                               query_name=f"{feed}_feed", trigger=TO_END)
     risk_streams.run_to_end(q)
-    return spark.read.parquet(f"{out}/published").select(*landing.published_columns(feed))
+    return landing.read_or_empty(spark, f"{out}/published", sink.rows(answers)[0].schema).select(*landing.published_columns(feed))
 
 
 def stream_city_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,7 +53,9 @@ def decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _single_label(spark, folder, column, expr) -> DataFrame:
-    return observations(spark, folder, fields=risk.LABEL_INPUTS).select(*RECORD_KEY, expr.alias(column))
+    # Labelled first, so that only the key and a short label are shuffled to remove copies.
+    decoded = observations(spark, folder, distinct=False, fields=risk.LABEL_INPUTS)
+    return distinct_records(decoded.select(*RECORD_KEY, expr.alias(column)))
 
 
 def risk_rain(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,8 +88,8 @@ def risk_humidity_corrected(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_labels(spark: SparkSession, folder: str) -> DataFrame:
     """All five labels per record, as the consumer computes them before grouping."""
-    labelled = risk.label(observations(spark, folder, fields=risk.LABEL_INPUTS))
-    return labelled.select(*RECORD_KEY, "location", "timestamp", *RISK_COLUMNS)
+    labelled = risk.label(observations(spark, folder, distinct=False, fields=risk.LABEL_INPUTS))
+    return distinct_records(labelled.select(*RECORD_KEY, "location", "timestamp", *RISK_COLUMNS))
 
 
 def _labelled_all(spark, folder, profile=rules.COMPAT, lenient=False) -> DataFrame:
@@ -138,15 +140,17 @@ def alert_counts_by_hazard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def risk_label_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    long = risk.unpivot(risk_labels(spark, folder), ids=())
-    return long.groupBy("nature", "risque").agg(F.count(F.lit(1)).alias("readings"))
+    combined = risk_labels(spark, folder).groupBy(*RISK_COLUMNS).agg(F.count(F.lit(1)).alias("readings"))
+    return risk.unpivot(combined, ids=("readings",)).groupBy("nature", "risque").agg(F.sum("readings").alias("readings"))
 
 
 def hazard_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Per location and hazard: first harmful reading time and their number."""
-    long = risk.unpivot(risk_labels(spark, folder), ids=("location", "timestamp")).where(is_harmful("risque"))
+    combined = (risk_labels(spark, folder).groupBy("location", *RISK_COLUMNS)
+                .agg(F.min("timestamp").alias("first"), F.count(F.lit(1)).alias("n")))
+    long = risk.unpivot(combined, ids=("location", "first", "n")).where(is_harmful("risque"))
     return (long.groupBy("location", "nature")
-            .agg(F.min("timestamp").alias("first_timestamp"), F.count(F.lit(1)).alias("readings")))
+            .agg(F.min("first").alias("first_timestamp"), F.sum("n").alias("readings")))
 
 
 def alert_history_daily(spark: SparkSession, folder: str) -> DataFrame:

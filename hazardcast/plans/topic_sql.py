@@ -304,12 +304,14 @@ FROM flagged
 WHERE (now_bad AND NOT before_bad) OR (now_bad AND before_bad AND risque <> previous_risque)
    OR (NOT now_bad AND before_bad)"""
 
-DAILY_WEATHER_SUMMARY_SQL = f"""WITH {decoded()}, clean AS (
+DAILY_WEATHER_SUMMARY_SQL = f"""WITH {decoded()}, firsts AS (
+  SELECT min(row(topic, "partition", "offset")) AS first FROM records GROUP BY value
+), clean AS (
   SELECT location, substr(timestamp, 1, 10) AS day,
          CASE WHEN NOT isnan(temperature) THEN temperature END AS t,
          CASE WHEN NOT isnan(vent) THEN vent END AS v,
          CASE WHEN NOT isnan(pluie_1h) THEN pluie_1h END AS r
-  FROM decoded
+  FROM decoded WHERE row(topic, "partition", "offset") IN (SELECT first FROM firsts)
 )
 SELECT location, day, count(*) AS readings, min(t) AS temperature_min, max(t) AS temperature_max,
        avg(CAST(t AS DOUBLE)) AS temperature_mean, max(v) AS vent_max, sum(CAST(r AS DOUBLE)) AS pluie_1h_total

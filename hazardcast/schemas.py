@@ -67,7 +67,7 @@ READING_FIELDS = [
     "vent_moyen", "vent_direction", "pluie_3h", "pluie_1h",
 ]
 
-READINGS_SCHEMA = "array<struct<" + ", ".join(f"{f} string" for f in READING_FIELDS) + ">>"
+READING_SCHEMA = "struct<" + ", ".join(f"{f}: string" for f in READING_FIELDS) + ">"
 
 RISK_COLUMNS = ["risque_pluie", "risque_chaleur", "risque_gel", "risque_rafale", "risque_humidite"]
 NATURES = [c[len("risque_"):] for c in RISK_COLUMNS]

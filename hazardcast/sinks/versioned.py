@@ -1,136 +1,115 @@
 """Tables kept as numbered versions, for idempotent streaming output.
 
-Every write lands through Spark's dynamic partition overwrite into the
-partitions of its version number, so writing version ``n`` again replaces
-what an earlier attempt wrote instead of adding rows: a micro-batch
+Each write has a folder of its own, named for its version, so a micro-batch
 replayed under the same batch id rewrites its own output.
 
-* ``replace``  ``<path>/version=<n>/`` holds exactly the given rows
-               (complete output); readers see the greatest version.
-* ``merge``    rows are upserted by key (update output).  Keys are hashed
-               into buckets, ``<path>/bucket=<b>/version=<n>/``, and a batch
-               rewrites only the buckets its keys fall in: bucket ``b``'s
-               version ``n`` is its previous version with the batch's rows
-               replacing those of the same key.  Readers take each bucket's
-               greatest version.  Keys compare null-safely, so a null key is
-               one row.
-"""
+* ``replace``  ``<path>/snapshot=<n>`` holds the whole table.
+* ``merge``    ``<path>/delta=<n>`` holds rows to upsert by key.  A reader
+               takes the newest snapshot and the deltas after it, and keeps
+               one row for each key; nulls are keys like any others.  Every
+               ``DELTAS`` merges the result is written as a snapshot.
 
-from functools import reduce
+All reads and writes run in as many tasks as the data needs.  The current
+version is found by the folders' names alone, and empty batches count.
+Versions that this process wrote go once two newer snapshots exist.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 VERSION = "version"
-BUCKET = "bucket"
-# Buckets of a merged table: a batch rewrites about (keys it touches) /
-# (keys per bucket) of the table instead of all of it.
-DEFAULT_BUCKETS = 64
+SNAPSHOT, DELTA = "snapshot", "delta"
+#: Merges between two snapshots.
+DELTAS = 16
+#: Folders that this process wrote: path of the table -> (kind, version).
+_written: dict[str, set[tuple[str, int]]] = {}
 
 
-def _read_all(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+def _folder(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
 
 
-def latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
-    """Greatest committed version (below ``below`` if given)."""
-    df = _read_all(spark, path)
-    if df is None:
-        return None
-    if below is not None:
-        df = df.where(F.col(VERSION) < below)
-    return df.select(F.max(VERSION).alias("v")).collect()[0]["v"]
+def _committed(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """Versions of each kind whose write has ended, in order."""
+    found = {SNAPSHOT: [], DELTA: []}
+    files, folder = _folder(spark, path)
+    if files.exists(folder):
+        for status in files.listStatus(folder):
+            kind, _, version = status.getPath().getName().partition("=")
+            if kind in found and files.exists(_folder(spark, f"{path}/{kind}={version}/_SUCCESS")[1]):
+                found[kind].append(int(version))
+    return {kind: sorted(versions) for kind, versions in found.items()}
 
 
-def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.parquet(path).where(F.col(VERSION) == version).drop(VERSION)
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    found = _committed(spark, path)
+    return max(found[SNAPSHOT] + found[DELTA], default=None)
 
 
-def _bucket_versions(df: DataFrame, buckets: list[int] | None = None, below: int | None = None) -> dict:
-    """Greatest version of each bucket (one row per bucket, so bounded by the
-    bucket count), read from the partition values."""
-    if buckets is not None:
-        df = df.where(F.col(BUCKET).isin(buckets))
-    if below is not None:
-        df = df.where(F.col(VERSION) < below)
-    rows = df.groupBy(BUCKET).agg(F.max(VERSION).alias("v")).collect()
-    return {r[BUCKET]: r["v"] for r in rows}
+def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    """The snapshot written as ``version``."""
+    return spark.read.parquet(f"{path}/{SNAPSHOT}={version}")
 
 
-def _in_versions(versions: dict) -> Column:
-    if not versions:
-        return F.lit(False)
-    return reduce(lambda a, b: a | b,
-                  [(F.col(BUCKET) == b) & (F.col(VERSION) == v) for b, v in versions.items()])
+def _rule(df: DataFrame, part: str) -> list[str]:
+    """Columns marked as ``key`` or ``order`` of the table, in order."""
+    marked = [(f.metadata[part], f.name) for f in df.schema.fields if part in f.metadata]
+    return [name for _, name in sorted(marked)]
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    df = _read_all(spark, path)
-    if df is None:
+def read_latest(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
+    """The table as of its newest version (below ``below``), or None before the first."""
+    found = {kind: [v for v in versions if below is None or v < below] for kind, versions in _committed(spark, path).items()}
+    base = max(found[SNAPSHOT], default=None)
+    parts = [(SNAPSHOT, base)] if base is not None else []
+    parts += [(DELTA, v) for v in found[DELTA] if base is None or v > base]
+    if not parts:
         return None
-    if BUCKET not in df.columns:
-        v = df.select(F.max(VERSION).alias("v")).collect()[0]["v"]
-        return df.where(F.col(VERSION) == v).drop(VERSION)
-    return df.where(_in_versions(_bucket_versions(df))).drop(BUCKET, VERSION)
-
-
-def _write(rows: DataFrame, path: str, version: int, by=(VERSION,)) -> None:
-    (rows.withColumn(VERSION, F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
+    tables = [spark.read.parquet(f"{path}/{kind}={v}") for kind, v in parts]
+    keys, order = _rule(tables[-1], "key"), _rule(tables[-1], "order")
+    if len(tables) == 1 and base is not None:
+        return tables[0]
+    together = None
+    for (_, version), table in zip(parts, tables, strict=True):
+        numbered = table.withColumn(VERSION, F.lit(version))
+        together = numbered if together is None else together.unionByName(numbered)
+    rest = [c for c in tables[-1].columns if c not in keys and c not in order]
+    best = together.groupBy(*keys).agg(F.max(F.struct(*order, VERSION, *rest)).alias("_best"))
+    return best.select(*[F.col(c) if c in keys else F.col("_best").getField(c).alias(c) for c in tables[-1].columns])
+
+
+def _write(rows: DataFrame, path: str, kind: str, version: int) -> None:
+    spark = rows.sparkSession
+    rows.write.mode("overwrite").parquet(f"{path}/{kind}={version}")
+    mine = _written.setdefault(path, set())
+    mine.add((kind, version))
+    snapshots = _committed(spark, path)[SNAPSHOT]
+    if kind == SNAPSHOT and len(snapshots) > 2:
+        for old in [m for m in mine if m[1] < snapshots[-2]]:
+            files, folder = _folder(spark, f"{path}/{old[0]}={old[1]}")
+            files.delete(folder, True)
+            mine.discard(old)
 
 
 def replace(rows: DataFrame, path: str, version: int) -> None:
-    _write(rows, path, version)
+    _write(rows, path, SNAPSHOT, version)
 
 
-def bucket_of(keys, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def merge(rows: DataFrame, path: str, version: int, keys, order=None) -> None:
+    """Upsert ``rows`` by ``keys`` as ``version``.
 
-
-def _null_safe_key_match(left: DataFrame, right: DataFrame, keys) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def _greatest_per_key(df: DataFrame, keys, order) -> DataFrame:
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    best = df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_best"))
-    return best.select(*keys, *[F.col("_best").getField(c).alias(c) for c in list(order) + rest])
-
-
-def merge(rows: DataFrame, path: str, version: int, keys, buckets: int = DEFAULT_BUCKETS,
-          order=None) -> None:
-    """Version ``version`` of the buckets touched by ``rows``: their previous
-    version with ``rows`` upserted by ``keys``.  Untouched buckets keep
-    their files and their version.
-
-    Without ``order`` an incoming row replaces the stored row of its key.
-    With ``order`` (column names) the row with the greatest order values
-    wins, stored or incoming, so merging batches in any order gives the
-    same table.
+    Without ``order`` the row of the newest version wins.  With ``order``
+    (column names) the row with the greatest order values does, so merging
+    batches in any order gives the same table.
     """
-    spark = rows.sparkSession
-    keys = list(keys)
-    rows = rows.withColumn(BUCKET, bucket_of(keys, buckets)).persist()
-    try:
-        touched = [r[BUCKET] for r in rows.select(BUCKET).distinct().collect()]
-        existing = _read_all(spark, path)
-        merged = rows
-        if existing is not None and touched:
-            prev_versions = _bucket_versions(existing, touched, below=version)
-            if prev_versions:
-                prev = existing.where(_in_versions(prev_versions)).drop(VERSION)
-                if order:
-                    merged = prev.unionByName(rows.select(*prev.columns))
-                else:
-                    kept = prev.join(rows, _null_safe_key_match(prev, rows, keys), "left_anti")
-                    merged = kept.unionByName(rows.select(*prev.columns))
-        if order:
-            merged = _greatest_per_key(merged, keys, list(order))
-        # One task, and so one file, per touched bucket.
-        _write(merged.repartition(BUCKET), path, version, by=(BUCKET, VERSION))
-    finally:
-        rows.unpersist()
+    for part, names in (("key", keys), ("order", order or ())):
+        for i, name in enumerate(names):
+            rows = rows.withMetadata(name, {part: i})
+    _write(rows, path, DELTA, version)
+    found = _committed(rows.sparkSession, path)
+    if sum(v > max(found[SNAPSHOT], default=-1) for v in found[DELTA]) >= DELTAS:
+        merged = read_latest(rows.sparkSession, path)
+        for part, names in (("key", keys), ("order", order or ())):
+            for i, name in enumerate(names):
+                merged = merged.withMetadata(name, {part: i})
+        _write(merged, path, SNAPSHOT, version)

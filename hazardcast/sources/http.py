@@ -11,10 +11,12 @@ body)``.  ``HttpTransport`` adds the API secret itself, inside the task,
 so the secret is never a column, a plan literal or a log line.
 """
 
+import http.client
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -57,7 +59,7 @@ class HttpTransport:
                     status, body = resp.status, resp.read().decode("utf-8", "replace")
             except urllib.error.HTTPError as err:
                 status, body = err.code, err.read().decode("utf-8", "replace")
-            except (urllib.error.URLError, TimeoutError, OSError):
+            except (urllib.error.URLError, http.client.HTTPException, OSError):
                 status, body = None, None
             if status is not None and status < 500 and status != 429:
                 break
@@ -97,22 +99,31 @@ def fetch(requests: DataFrame, transport, schema: str, partitions: int | None =
     return requests.mapInPandas(_fetch_partitions(transport, passthrough), schema)
 
 
-def with_request_ids(requests: DataFrame) -> DataFrame:
-    """A unique request id per row, without a shuffle."""
-    return requests.withColumn("request_id", F.monotonically_increasing_id())
+def fetch_once(requests: DataFrame, transport, schema: str, path: str, partitions: int | None = None) -> DataFrame:
+    """Calls each request once, appends the answers to the table at ``path``
+    and returns that table, which can be read as often as needed."""
+    fetch(requests, transport, schema, partitions).write.mode("append").parquet(path)
+    return requests.sparkSession.read.parquet(path)
 
 
-def city_fetch_requests(requests: DataFrame) -> DataFrame:
+def with_request_ids(requests: DataFrame, column: str, poll: str | None = None) -> DataFrame:
+    """A request id that differs between requests and between polls: a hash
+    of the poll's name (a fresh one by default) and the request's text."""
+    return requests.withColumn("request_id", F.xxhash64(F.lit(poll or uuid.uuid4().hex), column))
+
+
+def city_fetch_requests(requests: DataFrame, poll: str | None = None) -> DataFrame:
     """City requests ready for ``fetch`` into the landed city schema."""
-    return with_request_ids(requests)
+    return with_request_ids(requests, "query", poll)
 
 
-def station_fetch_requests(requests: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def station_fetch_requests(requests: DataFrame, as_of: datetime | None = None, poll: str | None = None) -> DataFrame:
     """Station requests with the history API's query string:
     method, format, the repeated ``stations[]`` keys, start and end."""
-    as_of = (as_of or datetime.now(timezone.utc)).astimezone(timezone.utc)
+    as_of = as_of or datetime.now(timezone.utc)
+    as_of = (as_of if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc)).astimezone(timezone.utc)
     query = F.concat(F.lit("method=get&format=json&"), F.col("stations"),
                      F.lit("&start="), F.col("start_param"), F.lit("&end="), F.col("end_param"))
-    return with_request_ids(requests).select(
+    return with_request_ids(requests, "stations", poll).select(
         "request_id", F.col("stations").alias("requested"), "start_param", "end_param",
         F.lit(as_of).cast("timestamp").alias("as_of"), query.alias("query"))

@@ -17,9 +17,6 @@ from hazardcast.schemas import OBSERVATION_NAMES, RECORD_KEY
 from hazardcast.sinks import topic as topic_sink
 
 TOPIC_NAME = "weather_obs"
-# Above this many topic partitions in one batch the range filter becomes a
-# join with the batch's key set instead of a literal predicate.
-MAX_LITERAL_RANGES = 256
 
 
 def _read_or_none(spark, path: str) -> DataFrame | None:
@@ -31,6 +28,11 @@ def _read_or_none(spark, path: str) -> DataFrame | None:
         raise
 
 
+def read_or_empty(spark, path: str, schema) -> DataFrame:
+    found = _read_or_none(spark, path)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 def new_rows(rows: DataFrame, path: str, key: list[str], ranged: bool = False) -> DataFrame:
     """Rows of ``rows`` whose key is in neither an earlier row of the batch
     nor the table at ``path``."""
@@ -40,14 +42,10 @@ def new_rows(rows: DataFrame, path: str, key: list[str], ranged: bool = False) -
         return rows
     seen = existing.select(*key)
     if ranged:
-        bounds = rows.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-        ranges = bounds.collect()
-        if len(ranges) <= MAX_LITERAL_RANGES:
-            cond = F.lit(False)
-            for r in ranges:
-                cond = cond | ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-                               & F.col("offset").between(r["lo"], r["hi"]))
-            seen = seen.where(cond)
+        # One row for each topic partition of the batch; the join prunes the table's folders.
+        ranges = rows.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+        seen = (seen.join(ranges, ["topic", "partition"]).where(F.col("offset").between(F.col("lo"), F.col("hi")))
+                .select(*key))
     return rows.join(seen, key, "left_anti")
 
 
@@ -72,12 +70,13 @@ class LandingSink:
     table: str
     quarantine: str
 
+    def decoded(self, records: DataFrame) -> DataFrame:
+        return messages.decode(records.withColumnRenamed("timestamp", "publish_time"), keep=(*RECORD_KEY, "publish_time"))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         kinded = messages.with_value_kind(batch).persist()
         try:
-            objects = kinded.where(F.col("value_kind") == "object").withColumnRenamed("timestamp", "publish_time")
-            decoded = messages.decode(objects, keep=(*RECORD_KEY, "publish_time"))
-            append_once(decoded, self.table, RECORD_KEY, ranged=True)
+            append_once(self.decoded(kinded.where(F.col("value_kind") == "object")), self.table, RECORD_KEY, ranged=True)
             append_once(messages.quarantine_rows(kinded.drop("value_kind")), self.quarantine, RECORD_KEY, ranged=True)
         finally:
             kinded.unpersist()
@@ -93,8 +92,9 @@ class FeedSink:
     rejects: str
     feed: str
     kafka: dict | None = field(default=None)
+    topic: str = TOPIC_NAME
 
-    def _rows(self, batch: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+    def rows(self, batch: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         if self.feed == "city":
             flat = city.flatten(batch)
             rows = city.as_observations(flat)
@@ -123,14 +123,14 @@ class FeedSink:
             if seen:
                 seen_ids = seen[0] if len(seen) == 1 else seen[0].unionByName(seen[1])
                 batch = batch.join(seen_ids.distinct(), "request_id", "left_anti")
-            rows, rejects, key = self._rows(batch)
+            rows, rejects, key = self.rows(batch)
             rows = rows.dropDuplicates(key).withColumns(
-                {"key": messages.new_key(), "value": messages.message_value()})
-            # Land first: the message keys are then fixed before publishing.
+                {"key": messages.named_key(self.feed, key), "value": messages.message_value()})
+            # The keys follow from the answer and reading, so a replayed batch sends the same ones again.
             out = f"{self.published}/batch={batch_id}"
             rows.write.mode("overwrite").parquet(out)
             landed = spark.read.parquet(out)
-            topic_sink.publish(landed.select("key", "value"), TOPIC_NAME, kafka=self.kafka,
+            topic_sink.publish(landed.select("key", "value"), self.topic, kafka=self.kafka,
                                envelope_path=f"{self.envelope}/batch={batch_id}", offset_base=batch_id << 32)
             rejects.dropDuplicates(["request_id"]).write.mode("overwrite").parquet(f"{self.rejects}/batch={batch_id}")
         finally:

@@ -132,8 +132,12 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def latest(spark, table: str) -> DataFrame:
+def latest(spark, table: str, schema=None) -> DataFrame:
+    """The table's newest version.  Before the first batch, as on an empty
+    topic, it is an empty table of ``schema``."""
     df = versioned.read_latest(spark, table)
     if df is None:
-        raise RuntimeError(f"no committed batch in {table}")
+        if schema is None:
+            raise RuntimeError(f"no committed batch in {table}")
+        df = spark.createDataFrame([], schema)
     return df

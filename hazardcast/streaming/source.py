@@ -15,8 +15,8 @@ def landed_stream(spark: SparkSession, folder: str, table: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """New rows of a landed table as a stream.
 
-    ``table`` restricts the folder to ``<table>.parquet`` files (a folder of
-    several tables); without it every parquet file in ``folder`` counts.
+    ``table`` picks ``<table>.parquet``, a file or a directory, from a folder
+    of several tables; without it every parquet file in ``folder`` counts.
     The schema comes from the files already there, never inferred per batch.
     """
     if table is not None:
@@ -24,11 +24,10 @@ def landed_stream(spark: SparkSession, folder: str, table: str | None = None,
     else:
         schema = spark.read.parquet(folder).schema
     reader = spark.readStream.schema(schema).format("parquet")
-    if table is not None:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    # As a pattern, the path of the table holds for one file as well as for a directory of part files.
+    return reader.load(folder if table is None else f"{table_path(folder, table)[:-1]}[t]")
 
 
 def kafka_stream(spark: SparkSession, topic: str, options: dict, min_partitions: int | None = None,

@@ -83,3 +83,14 @@ def test_envelope_offsets_continue_per_partition(spark):
     assert env.select("partition", "offset").distinct().count() == 20
     for r in per_part:
         assert r["max(offset)"] == r["count(1)"] - 1
+
+
+def test_odd_elements_leave_other_readings_alone(spark):
+    # Made-up answer: a number among the readings, and an object where an array should be.
+    body = ('{"status":"OK","stations":[{"id":"S1","name":"One"}],"hourly":{"S1":[{"temperature":"1.5"},5,{"temperature":"2"}],'
+            '"S2":{"temperature":"3"},"_params":["temperature"]}}')
+    fetches = spark.createDataFrame([(1, 200, body)], "request_id long, status int, body string")
+    exploded = station.explode_hourly(fetches)
+    rows = exploded.orderBy("pos").collect()
+    assert [(r.station_id, r.pos, r.temperature) for r in rows] == [("S1", 0, "1.5"), ("S1", 1, None), ("S1", 2, "2")]
+    assert exploded._jdf.queryExecution().optimizedPlan().toString().count("StructField(hourly") <= 2

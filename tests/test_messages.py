@@ -63,3 +63,17 @@ def test_encoded_value_has_exactly_the_observation_keys(spark):
     df = spark.createDataFrame([("A", 1.5)], "location string, temperature float")
     value = messages.encode(df).collect()[0]["value"]
     assert list(json.loads(value)) == OBSERVATION_NAMES
+
+
+def test_only_one_json_object_is_a_message(spark):
+    # Made-up values: text after the object, two objects, single quotes, a quoted and a bare NaN.
+    texts = ['{"location":"A"} x', '{"location":"A"}{"location":"B"}', "{'location':'A'}", '{"location":"A","temperature":"NaN"}',
+             '{"location":"A","temperature":NaN}']
+    df = spark.createDataFrame([("t", 0, i, t.encode()) for i, t in enumerate(texts)],
+                               "topic string, partition int, offset long, value binary")
+    rows = messages.decode(df).orderBy("offset").collect()
+    assert [r.location for r in rows] == [None, None, None, "A", "A"]
+    assert rows[3].temperature is None and rows[4].temperature != rows[4].temperature
+    assert [r.offset for r in messages.quarantine_rows(df).orderBy("offset").collect()] == [0, 1, 2]
+    again = messages.decode(messages.encode(messages.decode(df.where("offset = 4"), keep=())), keep=()).first()
+    assert again.temperature != again.temperature

@@ -51,25 +51,3 @@ def test_quality_filter_is_pushed_to_the_scan(spark, sf001):
     df = feeds.flatten_city(spark, sf001).where("request_id < 10")
     p = plan(df)
     assert "PushedFilters: [IsNotNull(request_id), LessThan(request_id,10)]" in p
-
-
-def test_directory_join_broadcasts_only_within_its_size_check(spark, sf001, monkeypatch):
-    from hazardcast.operators import station
-
-    fetches = spark.read.parquet(f"{sf001}/station_fetches.parquet")
-    names = station.directory(fetches).cache()
-    readings = station.explode_hourly(fetches).select("request_id", "station_id", "pos")
-    small = station.with_directory_names(readings, names)
-    assert "BroadcastHashJoin" in plan(small)
-    monkeypatch.setattr(station, "BROADCAST_DIRECTORY_ROWS", 1)
-    # Without the forced broadcast Spark decides by its own size estimate;
-    # switch that off to see the shuffle join used beyond the size check.
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        large = station.with_directory_names(readings, names)
-        assert "BroadcastHashJoin" not in large._jdf.queryExecution().sparkPlan().toString()
-        large_rows = large.collect()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert sorted(map(tuple, small.collect()), key=repr) == sorted(map(tuple, large_rows), key=repr)

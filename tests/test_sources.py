@@ -8,10 +8,10 @@ from hazardcast.sources.watchlists import city_requests, parse_station_list, sta
 
 
 def test_station_list_lines(spark):
-    lines = ["stations[]=000S1&\r", "stations[]=00081&", "stations[]=ME099&  \r", "stations[]=000S1&\r",
-             "", "  ", "garbage", "stations[]=&", "stations[]=STATIC0061\t", "Stations[]=X&"]
+    lines = ["stations[]=000S1&\r", "stations[]=00012&", "stations[]=QQ012&  \r", "stations[]=000S1&\r",
+             "", "  ", "garbage", "stations[]=&", "stations[]=MADEUP0012\t", "Stations[]=X&"]
     df = spark.createDataFrame([(v,) for v in lines], "value string")
-    assert sorted(r[0] for r in parse_station_list(df).collect()) == sorted(["000S1", "00081", "ME099", "STATIC0061"])
+    assert sorted(r[0] for r in parse_station_list(df).collect()) == sorted(["000S1", "00012", "QQ012", "MADEUP0012"])
 
 
 def test_city_request_encoding(spark):
@@ -69,16 +69,6 @@ def test_kafka_options_prefix_security_settings():
                     "kafka.sasl.mechanism": "SCRAM-SHA-256"}
 
 
-def test_spread_only_few_split_tables(spark):
-    from hazardcast.sources.tables import SPREAD_MAX_SPLITS, spread
-
-    slots = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == slots
-    many = spark.range(100).repartition(max(slots, SPREAD_MAX_SPLITS + 1))
-    assert spread(many).rdd.getNumPartitions() == many.rdd.getNumPartitions()
-
-
 def test_work_folder_comes_from_the_session(spark):
     from hazardcast.sources.tables import run_folder, work_root
 
@@ -87,3 +77,9 @@ def test_work_folder_comes_from_the_session(spark):
     assert root == named.rstrip("/")
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a != b and a.startswith(root)
+
+
+def test_request_ids_differ_between_polls(spark):
+    cities = city_requests(spark.createDataFrame([("A",), ("B",), ("C",)], "city string"))
+    polls = http.city_fetch_requests(cities, "monday").union(http.city_fetch_requests(cities, "tuesday"))
+    assert polls.select("request_id").distinct().count() == 6

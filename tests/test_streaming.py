@@ -137,3 +137,18 @@ def test_corrected_stream_equals_corrected_backfill(spark, sf001):
                                   f"{out}/alerts", f"{out}/cp", trigger=TO_END, profile=rules.CORRECTED)
     risk_streams.run_to_end(q)
     assert same(risk_streams.latest(spark, f"{out}/alerts"), topic.risk_alert_backfill_corrected(spark, sf001))
+
+
+def test_streams_read_directories_and_empty_topics(spark, sf001):
+    from hazardcast.plans import streams, topic as topic_plans
+
+    out = run_folder(spark, "test_directory_topic")
+    rows = spark.read.parquet(f"{sf001}/topic_messages.parquet").limit(400)
+    rows.repartition(3).write.parquet(f"{out}/full/topic_messages.parquet")
+    rows.limit(0).write.parquet(f"{out}/none/topic_messages.parquet")
+    wanted = topic_plans.risk_alert_backfill(spark, f"{out}/full")
+    found = streams.alert_sink(spark, f"{out}/full")
+    assert wanted.count() > 0 and found.exceptAll(wanted).count() == wanted.exceptAll(found).count() == 0
+    assert streams.alert_sink(spark, f"{out}/none").count() == 0
+    assert streams.observation_landing_stream(spark, f"{out}/none").count() == 0
+    assert streams.observation_landing_stream(spark, f"{out}/full").count() > 300

@@ -17,11 +17,11 @@ def test_merge_matches_a_dictionary(spark, batches, ordered):
     model = {}
     for n, rows in enumerate(batches):
         df = spark.createDataFrame(rows, "k string, v int")
-        versioned.merge(df, path, n, ["k"], buckets=4, order=["v"] if ordered else None)
+        versioned.merge(df, path, n, ["k"], order=["v"] if ordered else None)
         for k, v in rows:
             model[k] = max(v, model.get(k, v)) if ordered else v
     # Replaying the last batch changes nothing.
     last = spark.createDataFrame(batches[-1], "k string, v int")
-    versioned.merge(last, path, len(batches) - 1, ["k"], buckets=4, order=["v"] if ordered else None)
+    versioned.merge(last, path, len(batches) - 1, ["k"], order=["v"] if ordered else None)
     got = {r["k"]: r["v"] for r in versioned.read_latest(spark, path).collect()}
     assert got == model
