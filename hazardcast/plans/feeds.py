@@ -48,14 +48,14 @@ def city_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _publish_rows(spark: SparkSession, rows: DataFrame, rejects: DataFrame | None, job: str,
-                  kafka: dict | None = None) -> DataFrame:
+                  topic: str = TOPIC_NAME, kafka: dict | None = None) -> DataFrame:
     """Lands the rows with their messages, publishes the messages, writes
     the rejects, and returns the landed rows.  Landing first fixes each
     row's random key, so a retried publish sends the same messages."""
     out = run_folder(spark, job)
     encoded = rows.withColumns({"key": messages.new_key(), "value": messages.message_value()})
     landed = land(encoded, f"{out}/published")
-    topic_sink.publish(landed.select("key", "value"), TOPIC_NAME, envelope_path=f"{out}/topic", kafka=kafka)
+    topic_sink.publish(landed.select("key", "value"), topic, envelope_path=f"{out}/topic", kafka=kafka)
     if rejects is not None:
         rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     return landed.drop("key", "value")
@@ -65,10 +65,13 @@ def city_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return city_fetch_failures(spark, folder).select("request_id", "reason")
 
 
-def city_feed_publish(spark: SparkSession, folder: str) -> DataFrame:
+def city_feed_publish(spark: SparkSession, folder: str, topic: str = TOPIC_NAME,
+                      kafka: dict | None = None) -> DataFrame:
     """City feed: each usable answer published as one keyed JSON message;
-    the others written to a rejects table with their reason."""
-    return _publish_rows(spark, city_observations(spark, folder), city_rejects(spark, folder), "city_feed")
+    the others written to a rejects table with their reason.  With
+    ``kafka`` options the messages go to that broker's ``topic``."""
+    return _publish_rows(spark, city_observations(spark, folder), city_rejects(spark, folder), "city_feed",
+                         topic, kafka)
 
 
 def city_fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,10 +163,13 @@ def station_rejects(spark: SparkSession, folder: str) -> DataFrame:
         ["request_id"])
 
 
-def station_feed_publish(spark: SparkSession, folder: str) -> DataFrame:
+def station_feed_publish(spark: SparkSession, folder: str, topic: str = TOPIC_NAME,
+                         kafka: dict | None = None) -> DataFrame:
     """Station feed: every reading published as one keyed JSON message;
-    unusable answers written to a rejects table with their reason."""
-    return _publish_rows(spark, station_observations(spark, folder), station_rejects(spark, folder), "station_feed")
+    unusable answers written to a rejects table with their reason.
+    With ``kafka`` options the messages go to that broker's ``topic``."""
+    return _publish_rows(spark, station_observations(spark, folder), station_rejects(spark, folder), "station_feed",
+                         topic, kafka)
 
 
 def station_list_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,11 +262,11 @@ def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.encode(merge_feeds(spark, folder))
 
 
-def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
+def topic_publish(spark: SparkSession, folder: str, topic: str = TOPIC_NAME) -> DataFrame:
     """Encoded messages of both feeds appended to an envelope table and read
     back as the topic reader sees them."""
     path = f"{run_folder(spark, 'topic_publish')}/topic"
-    topic_sink.publish(encode_messages(spark, folder), TOPIC_NAME, envelope_path=path)
+    topic_sink.publish(encode_messages(spark, folder), topic, envelope_path=path)
     return spark.read.parquet(path).select("key", "value", "topic")
 
 
