@@ -31,6 +31,8 @@ from hazardcast.llm.work import Scratch
 #: Words whose hashes a task remembers before it starts afresh.
 REMEMBERED = 400_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Orders in which neighbours are compared first.
+ORDERS = 8
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -127,18 +129,25 @@ def parities(items: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def minima(items: np.ndarray) -> np.ndarray:
+    """The least hash of the items for each order.  Two sets have one in common
+    as often as their similarity says."""
+    seeds = mixed(np.arange(1, ORDERS + 1, dtype=np.uint64))
+    return np.array([mixed(items ^ seed).min() for seed in seeds]).view(np.int64)
+
+
 def find_sets(docs: DataFrame, size: int, percent: int | None) -> DataFrame:
     """doc_id, items (number), name (hash of the set), entries and marks: the
     index entries for ``percent`` and how many may be left out, or without it
-    the shingles themselves and their parities."""
+    the shingles themselves, then their parities and minima."""
     def find(batches):
         import xxhash
 
         known = WordHashes()
         for batch in batches:
             sets = [shingles(t.as_py(), size, known) for t in batch.column(1)]
-            entries, marks = zip(*((x, parities(x)) if percent is None or not len(x) else signatures(x, percent) for x in sets),
-                                 strict=True) if sets else ((), ())
+            entries, marks = zip(*((x, ()) if not len(x) else (x, np.concatenate([parities(x), minima(x)])) if percent is None
+                                   else signatures(x, percent) for x in sets), strict=True) if sets else ((), ())
             ends = np.cumsum([0, *map(len, entries)])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0), "items": pa.array([len(x) for x in sets], pa.int64()),
@@ -150,6 +159,53 @@ def find_sets(docs: DataFrame, size: int, percent: int | None) -> DataFrame:
     return docs.mapInArrow(find, f"doc_id {id_type}, items long, name long, entries array<long>, marks array<long>")
 
 
+def shared_entries(entries: DataFrame) -> DataFrame:
+    """The distinct rows of ``entries`` (entry, name) whose entry has several names.
+
+    Rows are put in order across all tasks, so that an entry of very many
+    documents is spread over several; each task then looks at neighbours.
+    """
+    def several(batches):
+        held, before = np.empty((2, 0), np.int64), True
+        for batch in batches:
+            rows = np.concatenate([held, np.stack([batch.column(i).to_numpy() for i in (0, 1)])], axis=1)
+            if not rows.shape[1]:
+                continue
+            rows = rows[:, np.concatenate([[True], (rows[:, 1:] != rows[:, :-1]).any(axis=0)])]
+            same = rows[0, 1:] == rows[0, :-1]
+            keep = np.concatenate([[before], same]) | np.concatenate([same, [False]])
+            held, before = rows[:, -1:], bool(keep[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows[:, :-1][:, keep[:-1]]], ["entry", "name"])
+        # The next task may have more of the last entry, as the one before of the first.
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], ["entry", "name"])
+
+    return (entries.repartitionByRange("entry", "name").sortWithinPartitions("entry", "name")
+            .mapInArrow(several, "entry long, name long").distinct())
+
+
+def neighbours(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that stand side by side in one of the orders, if
+    their parities allow them to be similar.  Sets are ordered by one minimum,
+    then by the next ones, so similar sets mostly stand together."""
+    def side_by_side(batches):
+        last = None
+        for batch in batches:
+            names, items = (batch.column(i).to_numpy() for i in (0, 1))
+            marks = batch.column(2).flatten().to_numpy().reshape(len(names), -1)[:, :8]
+            if last:
+                names, items, marks = (np.concatenate(x) for x in zip(last, (names, items, marks), strict=True))
+            last = names[-1:], items[-1:], marks[-1:]
+            differ = np.bitwise_count(marks[1:] ^ marks[:-1]).sum(axis=1, dtype=np.int64)
+            alike = (100 + percent) * differ <= (100 - percent) * (items[1:] + items[:-1])
+            a, b = names[:-1][alike], names[1:][alike]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    turns = sets.select("name", "items", "marks", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"))
+    order = ["turn", *(F.get("marks", 8 + (F.col("turn") + i) % ORDERS) for i in range(3)), "name"]
+    return (turns.repartitionByRange(*order).sortWithinPartitions(*order).select("name", "items", "marks")
+            .mapInArrow(side_by_side, "a long, b long").where("a != b").distinct())
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     both = (pairs.join(sets.select(F.col("name").alias("a"), F.col("entries").alias("x")), "a")
@@ -172,17 +228,14 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
     scratch = Scratch(docs.sparkSession, "near_copies")
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     found = scratch.land(find_sets(texts, size, percent), "found")
-    same_entry = Window.partitionBy("entry")
-    shared = scratch.land(
-        found.where("name is not null").select("name", F.explode("entries").alias("entry"))
-        .withColumn("low", F.min("name").over(same_entry)).withColumn("high", F.max("name").over(same_entry))
-        .withColumn("documents", F.count("*").over(same_entry))
-        .where("low != high").select("entry", "name", "documents").distinct(), "shared")
+    shared = scratch.land(shared_entries(
+        found.where("name is not null").select(F.explode("entries").alias("entry"), "name")), "shared")
     documents = scratch.land(found.select("doc_id", "items", "name", "marks"), "documents")
     scratch.drop("found")
     frequent = Window.partitionBy("name", F.pmod("entry", F.lit(2))).orderBy(F.desc("documents"), "entry")
     index = scratch.land(
-        shared.withColumn("nth", F.row_number().over(frequent))
+        shared.join(shared.groupBy("entry").agg(F.count("*").alias("documents")).where("documents > 1"), "entry")
+        .withColumn("nth", F.row_number().over(frequent))
         .join(documents.where("name is not null").select("name", "marks").distinct(), "name")
         .where(F.col("nth") > F.get("marks", F.pmod("entry", F.lit(2)).cast("int"))).select("entry", "name"), "index")
 
@@ -192,20 +245,24 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
     sets = scratch.land(find_sets(texts.join(chosen, "doc_id"), size, None)
                         .select("name", "items", "entries", "marks"), "sets")
 
-    # First each set with one that shares most entries, among its neighbours there in the order of the least and of
-    # the greatest shingle, which similar sets mostly have in common; then all pairs that are still apart.
-    ends = index.join(sets.select("name", F.get("entries", F.lit(0)).alias("first"), F.element_at("entries", -1).alias("last"))
-                      .distinct(), "name")
-    near = [ends.select(F.lit(end).alias("end"), "name", F.lag("name").over(same_entry.orderBy(end, "name")).alias("b"))
-            for end in ("first", "last")]
-    tried = (near[0].union(near[1]).where("b is not null").groupBy("end", "name", "b").count().groupBy("end", "name")
-             .agg(F.max_by("b", F.struct("count", "b")).alias("b")).select(F.col("name").alias("a"), "b").distinct())
-    links = scratch.land(verified(tried, sets, percent), "links")
-    joined = scratch.land(connected_components(links, scratch, "first"), "joined")
-    placed = index.join(joined, index["name"] == joined["node"], "left").select(
-        "entry", "name", F.coalesce("component", "name").alias("at"))
-    apart = placed.groupBy("entry").agg(F.min("at").alias("low"), F.max("at").alias("high")).where("low != high").select("entry")
-    left = placed.join(apart, "entry").join(sets.select("name", "items", "marks").distinct(), "name")
+    # First sets that are probably similar, then those of each entry with the one that has most links by now, and at
+    # last all pairs that no links connect yet.
+    def placed(links: DataFrame, name: str) -> DataFrame:
+        joined = scratch.land(connected_components(links, scratch, name), f"{name}_joined")
+        return index.join(joined, index["name"] == joined["node"], "left").select(
+            "entry", "name", F.coalesce("component", "name").alias("at"))
+
+    links = scratch.land(verified(neighbours(sets, percent), sets, percent), "links")
+    degrees = links.select(F.explode(F.array("a", "b")).alias("name")).groupBy("name").agg(F.count("*").alias("degree"))
+    first = placed(links, "first")
+    hubs = first.join(degrees, "name").groupBy("entry").agg(
+        F.max_by(F.struct("name", "at"), F.struct("degree", "name")).alias("hub"))
+    to_hubs = (first.join(hubs, "entry").where("at != hub.at")
+               .select(F.col("name").alias("a"), F.col("hub.name").alias("b")).distinct())
+    links = links.union(scratch.land(verified(to_hubs, sets, percent), "hub_links"))
+    second = placed(links, "second")
+    apart = second.groupBy("entry").agg(F.min("at").alias("low"), F.max("at").alias("high")).where("low != high").select("entry")
+    left = second.join(apart, "entry").join(sets.select("name", "items", "marks").distinct(), "name")
     # Pairs whose parities alone differ too much are refused before they leave the join.
     differ = sum(F.bit_count(F.col("a.marks")[i].bitwiseXOR(F.col("b.marks")[i])) for i in range(8))
     pairs = (left.alias("a").join(left.alias("b"), (F.col("a.entry") == F.col("b.entry")) & (F.col("a.at") < F.col("b.at"))
