@@ -9,6 +9,7 @@ import itertools
 import struct
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -23,18 +24,26 @@ GROUP = 100_000
 REMEMBERED = 400_000
 
 
-class WordIds(dict):
-    """Ids of a word as little-endian bytes, each word encoded once."""
+class WordIds:
+    """Ids of words as little-endian bytes, each word encoded once."""
 
     def __init__(self, tokenizer):
         self.encode = tokenizer.encode
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self.encode(word, add_special_tokens=False).ids
-        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
-        return found
+        self.known: dict[str, bytes] = {}
+
+    def ids(self, words: list[str]) -> bytes:
+        """The ids of all ``words``.  Those not known yet are encoded together,
+        which takes half the time of one call for each."""
+        if len(self.known) >= REMEMBERED:
+            self.known.clear()
+        new = list(set(words).difference(self.known))
+        if new:
+            found = self.encode(" ".join(new), add_special_tokens=False)
+            packed = np.array(found.ids, "<u4").tobytes()
+            firsts = np.cumsum([0, *(len(word) + 1 for word in new)])
+            cuts = (4 * np.searchsorted([start for start, _ in found.offsets], firsts)).tolist()
+            self.known.update(zip(new, (packed[i:j] for i, j in itertools.pairwise(cuts)), strict=True))
+        return b"".join(map(self.known.__getitem__, words))
 
 
 def tokenize(docs: DataFrame, tokenizer: str, max_tokens: int = 4096, end_id: int = 1,
@@ -62,7 +71,7 @@ def tokenize(docs: DataFrame, tokenizer: str, max_tokens: int = 4096, end_id: in
                 t = t.as_py() or ""
                 # str.split also splits at these four separators, which the tokenizer keeps
                 words = [t] if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split()
-                ids = b"".join(itertools.chain(map(known.__getitem__, words), (end,)))
+                ids = known.ids(words) + end
                 for piece, at in enumerate(range(0, len(ids), most)):
                     part = ids[at:at + most]
                     out["doc_id"].append(i.as_py())
