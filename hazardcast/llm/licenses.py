@@ -42,31 +42,44 @@ language governing permissions and limitations under the License."""),
 ]
 
 
-def best_run(lines: list[list[bytes]], template: Counter, least: float) -> tuple[float, int, int] | None:
-    """Dice coefficient, first line and number of lines of the run of lines
+def likeness(common: int, n: int, m: int) -> float:
+    """Dice coefficient of ``n`` and ``m`` word pairs with ``common`` ones."""
+    return 2 * common / (n + m)
+
+
+def best_run(words: list[bytes], template: Counter, least: float) -> tuple[float, int, int] | None:
+    """Dice coefficient, first word and number of words of the run of words
     most like ``template``, if it reaches ``least``.
 
     Only runs that start and end with a word pair of the template can be the
-    best.  Runs with too few or too many pairs to reach ``least`` are skipped:
-    the coefficient is at most 2 min(n, m) / (n + m)."""
+    best.  Where the template goes on with a number, a number in the text
+    belongs to the run, so that another version is not cut down to a match."""
     m, best = sum(template.values()), None
-    fewest, most = m * least / (2 - least), m * (2 - least) / least
-    hits = [any(pair in template for pair in zip(line, line[1:])) for line in lines]
-    for first in np.flatnonzero(hits).tolist():
-        seen, last, n, common = Counter(), None, 0, 0
-        for at in range(first, len(lines)):
-            for word in lines[at]:
-                if last is not None:
-                    pair = last, word
-                    n += 1
-                    seen[pair] += 1
-                    common += seen[pair] <= template.get(pair, 0)
-                last = word
-            if n > most:
-                break
-            dice = 2 * common / (n + m)
-            if n >= fewest and dice >= least and (best is None or dice > best[0]):
-                best = dice, first, at - first + 1
+    most = m * (2 - least) / least
+    pairs = list(zip(words, words[1:]))
+    hits = [i for i, pair in enumerate(pairs) if pair in template]
+    numbered = {a for a, b in template if b.isdigit()}
+    # What the longest run from the current hit on has in common with the template: no shorter one has more.
+    within, reach, end = Counter(), 0, 0
+    for at, first in enumerate(hits):
+        while end < len(hits) and hits[end] < first + most:
+            pair = pairs[hits[end]]
+            within[pair] += 1
+            reach += within[pair] <= template[pair]
+            end += 1
+        if likeness(reach, reach, m) >= least and (best is None or likeness(reach, reach, m) > best[0]):
+            seen, common = Counter(), 0
+            for i in hits[at:end]:
+                pair = pairs[i]
+                seen[pair] += 1
+                common += seen[pair] <= template[pair]
+                n = i - first + 1 + (pair[1] in numbered and i + 2 < len(words) and words[i + 2].isdigit())
+                dice = likeness(common, n, m)
+                if dice >= least and (best is None or dice > best[0]):
+                    best = dice, first, n + 1
+        pair = pairs[first]
+        reach -= within[pair] <= template[pair]
+        within[pair] -= 1
     return best
 
 
@@ -77,9 +90,9 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
 
     Texts are compared as pairs of neighbouring words in lower case, without
     punctuation.  A licence is found if the Dice coefficient of some run of
-    whole lines and one of its templates is at least ``least``; the most
-    similar run is reported, the first one in a tie.  Null and empty texts
-    hold no licence.  Repeated rows give repeated results.
+    words and one of its templates is at least ``least``; the lines that hold
+    the most similar run are reported, the first one in a tie.  Null and empty
+    texts hold no licence.  Repeated rows give repeated results.
     """
     known = [(name, Counter(zip(w, w[1:]))) for name, t in templates if len(w := words_of(t)) > 1]
     pairs = frozenset(p for _, t in known for p in t)
@@ -93,14 +106,18 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                 t, found = t.as_py(), {}
                 words = words_of(t)
                 hits = pairs.intersection(zip(words, words[1:]))
-                lines = None
+                ends = None
                 for name, template in known:
                     # A run that is similar enough holds at least this many pairs of the template.
-                    if sum(template[p] for p in hits if p in template) >= sum(template.values()) * least / (2 - least):
-                        lines = lines or [words_of(line) for line in t.split("\n")]
-                        run = best_run(lines, template, least)
+                    most = sum(template[p] for p in hits if p in template)
+                    if likeness(most, most, sum(template.values())) >= least:
+                        run = best_run(words, template, least)
                         if run and run[0] > found.get(name, (0,))[0]:
-                            found[name] = run
+                            dice, first, n = run
+                            if ends is None:
+                                ends = np.cumsum([len(words_of(line)) for line in t.split("\n")])
+                            top, bottom = np.searchsorted(ends, [first, first + n - 1], side="right").tolist()
+                            found[name] = dice, top, bottom - top + 1
                 out.append([{"license": k, "dice": d, "first_line": f, "lines": n} for k, (d, f, n) in sorted(found.items())])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(entry))], ["doc_id", "licenses"])
 
