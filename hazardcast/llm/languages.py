@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from hazardcast.llm.work import Scratch
 
-#: Documents with a declared language that the text model learns from, at most.
+#: Documents of each declared language that the text model learns from, about; all of them if there are fewer.
 SAMPLE = 5_000
+#: A text with letters, as ``LETTERS`` has them.
+LETTERED = r"[A-Za-z\x{80}-\x{10FFFF}]"
 #: Hashed letter triples.
 TRIPLES = 1 << 13
 #: Documents that a parent's prior counts for.
@@ -35,10 +37,14 @@ def triples(text: str | None) -> np.ndarray:
 
 
 def train(docs: DataFrame, scratch: Scratch) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log-probability of each triple in each of them."""
-    few = scratch.land(docs.where("doc_id is not null and declared != ''").select("doc_id").distinct()
-                       .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE), "sample")  # ids, at most SAMPLE
-    sample = docs.where("declared != ''").join(F.broadcast(few), "doc_id", "left_semi").select("declared", "text")
+    """Languages, and the log-probability of each triple in each of them.
+
+    Every language that some text with letters declares is learned, however
+    rare: the document with its least draw is always in the sample."""
+    drawn = (docs.where((F.col("declared") != "") & F.col("text").rlike(LETTERED))
+             .select("declared", "text", (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("draw")))
+    limits = scratch.land(drawn.groupBy("declared").agg(F.greatest(F.min("draw"), SAMPLE / F.count("*")).alias("upto")), "limits")
+    sample = drawn.join(F.broadcast(limits), "declared").where("draw <= upto").select("declared", "text")
 
     def count(batches):
         found = {}
@@ -66,8 +72,8 @@ def identify_languages(docs: DataFrame, accepted: list[str] | None = None, doc_i
 
     ``declared``, ``host`` and ``suffix`` name the columns with the language
     that the markup declares, the host and its address suffix; a null or
-    missing one adds no evidence.  The languages are those declared in a
-    sample of ``SAMPLE`` documents.  A text without letters, null or empty
+    missing one adds no evidence.  The languages are all those that a
+    document with letters declares.  A text without letters, null or empty
     ones too, has no language.  A document is kept if its language is one of
     ``accepted`` (any, if None) with a probability above one half.  Ties go
     to the first language in order.  Repeated rows give repeated results.
