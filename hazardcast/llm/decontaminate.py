@@ -1,14 +1,19 @@
 """Finding passages of test sets in training documents.
 
 A positional inverted index holds, for every block of documents and every
-word of the test set, the places where the word stands.  A phrase is looked
-up from its rarest word: the places of the others, shifted by their offsets
-in the phrase, are intersected with those of the rarest, next rarest first.
+word in it, the places where the word stands.  A phrase is looked up from its
+rarest word: the places of the others, shifted by their offsets in the phrase,
+are intersected with those of the rarest, next rarest first.  The phrases of
+the test set are a table, of which one bounded part after another is looked up.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,23 +23,24 @@ from hazardcast.llm.work import Scratch
 BLOCK = 2_000_000
 #: Places looked up at once.
 CHUNK = 4_000_000
-#: Test set text that fits every task; a larger test set is searched in parts.
-TEST_BYTES = 256 << 20
+#: Phrases that are looked up together, about: so many fit the driver and every task.
+PART = 500_000
 #: Bytes of words: letters a to z, digits and all beyond ASCII; A to Z become lower case, the rest a space.
 WORDS = bytes(b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else b + 32 if 0x41 <= b <= 0x5A else 32
               for b in range(256))
 
-INDEX = "doc_ids {id}, starts array<long>, counts array<long>, terms array<int>, sizes array<int>, places binary"
+INDEX = "block long, doc_ids {id}, starts array<long>, counts array<long>, terms array<binary>, sizes array<int>, places binary"
+FOUND = ("block long, at int, doc_id {id}, n_words long, n_hit long, items array<string>, "
+         "spans array<struct<first: long, words: long>>")
 
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(WORDS).split()
 
 
-def build_index(docs: DataFrame, vocabulary: dict[bytes, int], gap: int,
-                doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for each block of documents: their ids, where each starts and
-    its number of words, and the postings of the words in ``vocabulary``.
+def build_index(docs: DataFrame, gap: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row for each block of documents: its number, the ids of the
+    documents, where each starts and its number of words, and the postings.
 
     Documents of a block stand one after another, ``gap`` places apart, so
     that no phrase reaches from one into the next.  ``places`` are int32
@@ -46,26 +52,27 @@ def build_index(docs: DataFrame, vocabulary: dict[bytes, int], gap: int,
 
     def blocks(batches):
         ids, starts, counts, found, end = [], [], [], [], 0
+        vocabulary: dict[bytes, int] = {}
+        number = TaskContext.get().partitionId() << 32
 
         def block():
-            terms = np.concatenate(found) if found else np.empty(0, np.int32)
+            terms = np.concatenate(found)
             places = np.flatnonzero(terms >= 0).astype(np.int32)
             terms = terms[places]
             order = np.argsort(terms, kind="stable")
-            named, sizes = np.unique(terms, return_counts=True)
             return pa.RecordBatch.from_pydict({
-                "doc_ids": [ids], "starts": [starts], "counts": [counts], "terms": [named.astype(np.int32)],
-                "sizes": [sizes.astype(np.int32)], "places": [places[order].tobytes()]}, layout)
+                "block": [number], "doc_ids": [ids], "starts": [starts], "counts": [counts], "terms": [list(vocabulary)],
+                "sizes": [np.bincount(terms, minlength=len(vocabulary)).astype(np.int32)], "places": [places[order].tobytes()]}, layout)
 
         layout = None
         for batch in batches:
             layout = layout or pa.schema([
-                ("doc_ids", pa.list_(batch.schema.field(0).type)), ("starts", pa.list_(pa.int64())),
-                ("counts", pa.list_(pa.int64())), ("terms", pa.list_(pa.int32())), ("sizes", pa.list_(pa.int32())),
+                ("block", pa.int64()), ("doc_ids", pa.list_(batch.schema.field(0).type)), ("starts", pa.list_(pa.int64())),
+                ("counts", pa.list_(pa.int64())), ("terms", pa.list_(pa.binary())), ("sizes", pa.list_(pa.int32())),
                 ("places", pa.binary())])
             for i, t in zip(batch.column(0), batch.column(1), strict=True):
                 words = words_of(t.as_py())
-                known = np.fromiter((vocabulary.get(w, -1) for w in words), np.int32, len(words))
+                known = np.fromiter((vocabulary.setdefault(w, len(vocabulary)) for w in words), np.int32, len(words))
                 ids.append(i.as_py())
                 starts.append(end)
                 counts.append(len(words))
@@ -74,33 +81,52 @@ def build_index(docs: DataFrame, vocabulary: dict[bytes, int], gap: int,
                 if end >= BLOCK:
                     yield block()
                     ids, starts, counts, found, end = [], [], [], [], 0
+                    vocabulary, number = {}, number + 1
         if ids:
             yield block()
 
     return kept.mapInArrow(blocks, schema)
 
 
+def phrases_of(tests: DataFrame, length: int) -> DataFrame:
+    """(item, phrase) for the phrases of (item, text), each one once: its words with spaces between them."""
+    def phrases(batches):
+        def each() -> Iterator[tuple[str, bytes]]:
+            for batch in batches:
+                for item, text in zip(batch.column(0), batch.column(1), strict=True):
+                    item, words = item.as_py(), words_of(text.as_py())
+                    for at in range(max(1, len(words) - length + 1) if words else 0):
+                        yield item, b" ".join(words[at:at + length])
+
+        for some in batched(each(), 10_000):
+            items, found = zip(*some, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(items, pa.string()), pa.array(found, pa.binary())], ["item", "phrase"])
+
+    return tests.mapInArrow(phrases, "item string, phrase binary").distinct()
+
+
 class Phrases:
     """Phrases of test items as rows of word numbers, -1 after the last word."""
 
-    def __init__(self, items: list[tuple[str, str]], length: int):
+    def __init__(self, rows: list[tuple[str, bytes]], length: int):
         self.vocabulary: dict[bytes, int] = {}
-        self.items = sorted({i for i, _ in items})
+        self.items = sorted({item for item, _ in rows})
         number = {item: n for n, item in enumerate(self.items)}
-        rows = set()
-        for item, text in items:
-            words = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words_of(text)]
-            for at in range(max(1, len(words) - length + 1) if words else 0):
-                rows.add((number[item], *words[at:at + length], *[-1] * (length - len(words))))
-        table = np.array(sorted(rows), np.int64).reshape(len(rows), length + 1)
-        self.item, self.words = table[:, 0], table[:, 1:]
+        self.item = np.array([number[item] for item, _ in rows], np.int64)
+        self.words = np.full((len(rows), length), -1, np.int64)
+        for row, (_, phrase) in zip(self.words, rows, strict=True):
+            words = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in phrase.split()]
+            row[:len(words)] = words
 
 
 def search_block(row: dict, phrases: Phrases, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Phrase number, first place and length of every match in a block."""
-    places = np.frombuffer(row["places"], np.int32).astype(np.int64)
+    known = np.fromiter((phrases.vocabulary.get(w, -1) for w in row["terms"]), np.int64, len(row["terms"]))
+    words = np.repeat(known, row["sizes"])
+    places = np.frombuffer(row["places"], np.int32)[words >= 0].astype(np.int64)
+    places = places[np.argsort(words[words >= 0], kind="stable")]
     sizes = np.zeros(len(phrases.vocabulary) + 1, np.int64)
-    sizes[np.array(row["terms"], np.int64)] = row["sizes"]
+    sizes[known[known >= 0]] = np.array(row["sizes"], np.int64)[known >= 0]
     first = np.concatenate([[0], np.cumsum(sizes)])
     # The postings of all words as one ordered list: word number, then place.
     base = row["starts"][-1] + row["counts"][-1] + 2 * slop + 2
@@ -149,22 +175,34 @@ def find_passages(docs: DataFrame, tests: DataFrame, length: int = 10, slop: int
     and ``n_hit`` counts their words.
 
     A null or empty text has no words and no hits, a test item without words
-    has no passages, and repeated rows give repeated results.  The test set
-    goes to every task; beyond ``TEST_BYTES`` of text it must be searched in
-    parts, and a larger one is refused.
+    has no passages, and repeated rows give repeated results.  A test set of
+    any size is searched, about ``PART`` phrases at a time.
     """
-    spark = docs.sparkSession
+    scratch = Scratch(docs.sparkSession, "decontaminate")
     asked = tests.select(F.coalesce(F.col(item_id).cast("string"), F.lit("null")), F.col(item_text).cast("string"))
-    size = asked.agg(F.sum(F.octet_length(asked.columns[1]))).first()[0] or 0
-    if size > TEST_BYTES:
-        raise ValueError(f"the test set has {size} bytes; search it in parts of at most {TEST_BYTES}")
-    phrases = Phrases([(i, t) for i, t in asked.collect()], length)
-    index = Scratch(spark, "decontaminate").land(
-        build_index(docs, phrases.vocabulary, length + 2 * slop + 1, doc_id, text), "index")
-    id_type = index.schema["doc_ids"].dataType.elementType.simpleString()
-    shared = spark.sparkContext.broadcast(phrases)
+    phrases = scratch.land(phrases_of(asked, length), "phrases")
+    parts = -(-phrases.count() // PART) or 1
+    index = scratch.land(build_index(docs, length + 2 * slop + 1, doc_id, text), "index")
+    results = ["doc_id", "n_words", "n_hit", "items", "spans"]
+    if parts == 1:
+        return search(index, phrases, length, slop)[0].select(results)
+
+    found = []
+    for k in range(parts):
+        part = phrases.where(F.pmod(F.xxhash64("item", "phrase"), F.lit(parts)) == k)
+        hits, shared = search(index, part, length, slop)
+        # The first part also brings the documents without hits.
+        found.append(scratch.land(hits.where("n_hit > 0") if k else hits, f"part_{k}"))
+        shared.destroy()
+    return unite(found).select(results)
+
 
-    def search(batches):
+def search(index: DataFrame, part: DataFrame, length: int, slop: int) -> tuple[DataFrame, Broadcast]:
+    """What each document of the index has of some phrases, and what the tasks share for it."""
+    rows = list(zip(*(column.to_pylist() for column in part.toArrow().columns), strict=True))
+    shared = index.sparkSession.sparkContext.broadcast(Phrases(rows, length))
+
+    def look_up(batches):
         known = shared.value
         for batch in batches:
             for row in batch.to_pylist():
@@ -186,11 +224,41 @@ def find_passages(docs: DataFrame, tests: DataFrame, length: int = 10, slop: int
                 for d, i in np.unique(np.stack([doc, known.item[phrase]], 1), axis=0).tolist():
                     items[d].append(known.items[i])
                 yield pa.RecordBatch.from_pydict({
+                    "block": pa.array([row["block"]] * len(starts), pa.int64()),
+                    "at": pa.array(range(len(starts)), pa.int32()),
                     "doc_id": pa.array(row["doc_ids"], batch.schema.field("doc_ids").type.value_type),
                     "n_words": pa.array(row["counts"], pa.int64()),
                     "n_hit": pa.array([sum(s["words"] for s in x) for x in spans], pa.int64()),
                     "items": pa.array(items, pa.list_(pa.string())),
                     "spans": pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("words", pa.int64())])))})
 
-    return index.mapInArrow(search, f"doc_id {id_type}, n_words long, n_hit long, items array<string>, "
-                                    "spans array<struct<first: long, words: long>>")
+    id_type = index.schema["doc_ids"].dataType.elementType.simpleString()
+    return index.mapInArrow(look_up, FOUND.format(id=id_type)), shared
+
+
+def unite(parts: list[DataFrame]) -> DataFrame:
+    """One row for each document from what several searches found in it."""
+    found = reduce(DataFrame.union, parts)
+    runs = found.groupBy("block", "at").agg(
+        F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.sum("n_hit").alias("n_hit"),
+        F.flatten(F.collect_list("items")).alias("items"), F.flatten(F.collect_list("spans")).alias("spans"))
+
+    def merge(batches):
+        for batch in batches:
+            items, spans = [], []
+            for i, s in zip(batch.column("items"), batch.column("spans"), strict=True):
+                items.append(sorted(set(i.as_py())))
+                joined = []
+                for first, words in sorted((x["first"], x["words"]) for x in s.as_py()):
+                    if joined and first <= joined[-1]["first"] + joined[-1]["words"]:
+                        joined[-1]["words"] = max(joined[-1]["words"], first + words - joined[-1]["first"])
+                    else:
+                        joined.append({"first": first, "words": words})
+                spans.append(joined)
+            n_hit = pa.array([sum(x["words"] for x in s) for s in spans], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("block", "at", "doc_id", "n_words")), n_hit,
+                 pa.array(items, batch.schema.field("items").type), pa.array(spans, batch.schema.field("spans").type)],
+                batch.schema.names)
+
+    return runs.mapInArrow(merge, found.schema)
