@@ -219,18 +219,20 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
 
     Documents are linked when the Jaccard similarity of their sets of
     ``size``-word shingles is at least ``percent`` in 100; ``component_id`` is
-    the least id that links lead to, or the document's own.  Documents
+    the least id that links lead to, or the document's own.  Documents with a
+    null id are linked like others, but null is never the least id.  Documents
     without words are linked with nothing.  Documents with the same set are
     one node of the graph, and among the documents of one index entry only
     those are compared that no links connect yet.  Repeated rows give
     repeated results.
     """
     scratch = Scratch(docs.sparkSession, "near_copies")
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    found = scratch.land(find_sets(texts, size, percent), "found")
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).withColumn(
+        "row", F.xxhash64("doc_id", "text"))  # never null, as ids can be
+    found = scratch.land(find_sets(texts.select(F.struct("doc_id", "row").alias("doc_id"), "text"), size, percent), "found")
     shared = scratch.land(shared_entries(
         found.where("name is not null").select(F.explode("entries").alias("entry"), "name")), "shared")
-    documents = scratch.land(found.select("doc_id", "items", "name", "marks"), "documents")
+    documents = scratch.land(found.select("doc_id.*", "items", "name", "marks"), "documents")
     scratch.drop("found")
     frequent = Window.partitionBy("name", F.pmod("entry", F.lit(2))).orderBy(F.desc("documents"), "entry")
     index = scratch.land(
@@ -240,9 +242,9 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
         .where(F.col("nth") > F.get("marks", F.pmod("entry", F.lit(2)).cast("int"))).select("entry", "name"), "index")
 
     # One document stands for each set that has candidates.
-    chosen = (documents.join(index.select("name").distinct(), "name").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-              .select("doc_id").distinct())
-    sets = scratch.land(find_sets(texts.join(chosen, "doc_id"), size, None)
+    chosen = (documents.join(index.select("name").distinct(), "name").groupBy("name").agg(F.min("row").alias("row"))
+              .select("row").distinct())
+    sets = scratch.land(find_sets(texts.join(chosen, "row").dropDuplicates(["row"]).select("doc_id", "text"), size, None)
                         .select("name", "items", "entries", "marks"), "sets")
 
     # First sets that are probably similar, then those of each entry with the one that has most links by now, and at
