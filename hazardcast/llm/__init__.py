@@ -13,4 +13,7 @@ Each module holds one operator over a table of documents (``doc_id``,
 * ``licenses``       licence notices by similarity with templates
 * ``scoring``        a hidden Markov language model
 * ``languages``      language identification from text and its surroundings
+* ``whitening``      embeddings along their principal components, found exactly
+* ``manifest``       a Merkle tree over a table, with a proof for each row
+* ``replies``        reply trees formatted as conversations
 """

@@ -5,7 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardcast.llm import decontaminate, languages, licenses, near_copies, packing, quality, repeats, scoring, sharding
+from hazardcast.llm import (decontaminate, languages, licenses, near_copies, packing, quality, repeats, scoring, sharding,
+                            whitening)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -77,3 +78,11 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each document from its text, its declared language and its source."""
     return languages.identify_languages(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of each embedding along the eight greatest principal components, one row for each."""
+    found = whitening.whiten(table(spark, folder, "embeddings"), 8, scale=1024, offset=100_000)
+    return (found.select("*", F.posexplode("whitened").alias("at", "value"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", F.expr("try_cast(deviation as long)").alias("deviation"),
+                    F.col("value").alias("whitened"), F.get("explained", F.col("at")).alias("explained"), "identity_error"))
