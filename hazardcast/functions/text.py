@@ -75,6 +75,28 @@ def single_json(text, schema: str) -> Column:
     return F.get(F.filter(F.array(alone), lambda a: F.size(a) == 1), F.lit(0))[0]
 
 
+def json_object_keys(text) -> Column:
+    """Top-level keys of the text if it is one JSON object, else null."""
+    text, schema = _col(text), "map<string,string>"
+    # A text whose first closing brace is its last character holds one value.
+    alone = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    quick = F.from_json(text, schema, {"allowSingleQuotes": "false"})
+    return F.map_keys(F.when(alone, quick).otherwise(single_json(text, schema)))
+
+
+def as_written(text, texts: list[str], numbers: list[str] = ()) -> Column:
+    """JSON text whose members read as they are written: for the keys
+    ``texts``, numbers become strings of the same spelling and all but strings
+    and numbers are left out; for the keys ``numbers``, quoted words like
+    "NaN", which the parser takes for numbers, become null."""
+    keys = f'"(?:{"|".join(texts)})"'
+    text = F.regexp_replace(_col(text), rf'({keys}\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    text = F.regexp_replace(text, rf'{keys}(\s*:\s*(?:true|false|[+-]?(?:NaN|INF|Infinity)|[\[{{]))', '"-"$1')
+    if numbers:
+        text = F.regexp_replace(text, rf'("(?:{"|".join(numbers)})"\s*:\s*)"(?:NaN|[+-]?INF|[+-]?Infinity)"', "$1null")
+    return text
+
+
 def is_json_object(text) -> Column:
     """True when the text parses as one JSON object (NaN numbers allowed)."""
     return single_json(text, "map<string,string>").isNotNull()

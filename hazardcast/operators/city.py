@@ -7,7 +7,7 @@ reason and no weather values, so failures can be retried and counted.
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from hazardcast.functions.text import is_json_object, utc_text
+from hazardcast.functions.text import as_written, is_json_object, single_json, utc_text
 from hazardcast.schemas import CITY_BODY_SCHEMA, OBSERVATION_FIELDS
 
 # (observation field, path in the answer)
@@ -37,8 +37,9 @@ def failure_reason(status: Column, body: Column, main: Column) -> Column:
 def flatten(fetches: DataFrame) -> DataFrame:
     """One observation row per landed answer (copies not removed here):
     request_id, the observation values as doubles, humidity as its JSON
-    text, the first sky description, the fetch time as UTC text, and error."""
-    d = F.from_json(F.col("body"), CITY_BODY_SCHEMA)
+    text as written, the first sky description, the fetch time as UTC text, and error."""
+    numbers = [path.partition(".")[2] for _, path in CITY_VALUES]
+    d = single_json(as_written("body", ["humidity"], numbers), f"struct<{CITY_BODY_SCHEMA}>")
     parsed = fetches.select("request_id", "city", "fetched_at", "status", "body", d.alias("d"))
     error = failure_reason(F.col("status"), F.col("body"), F.col("d.main"))
     ok = error.isNull()

@@ -2,21 +2,23 @@
 
 Decoding reads the value as UTF-8 JSON with the fixed 13-field schema:
 extra keys are ignored, missing keys and JSON null give null, a JSON number
-in a text field gives its text (``81`` -> ``"81"``).  The strict decoder
-keeps only real JSON numbers in numeric fields (a quoted number gives null
+in a text field gives its text as written (``81.50`` -> ``"81.50"``), and
+what is neither text nor a number gives null there.  The strict decoder keeps only real JSON numbers in numeric fields (a quoted number gives null
 for that field alone); the lenient one also reads quoted decimals.  A value
 that is null, not JSON or not an object decodes to all nulls and is kept.
 """
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from hazardcast.functions.text import NUMBER_PATTERN, json_kind, single_json
+from hazardcast.functions.text import NUMBER_PATTERN, as_written, json_kind, single_json
 from hazardcast.schemas import (
-    FLOAT_FIELDS, OBSERVATION_FIELDS, OBSERVATION_NAMES, OBSERVATION_SCHEMA, OBSERVATION_TEXT_SCHEMA,
+    FLOAT_FIELDS, OBSERVATION_FIELDS, OBSERVATION_NAMES, OBSERVATION_SCHEMA, OBSERVATION_TEXT_SCHEMA, STRING_FIELDS,
 )
 
 # A quoted NaN or infinity in one of the numeric fields: it is text, not a number.
 QUOTED_NOT_FINITE = r'("(?:' + "|".join(FLOAT_FIELDS) + r')"\s*:\s*)"(NaN|[+-]?INF|[+-]?Infinity)"'
+# What the parser makes of values that it respells or that are no text: 81.5, 1.0E2, 0 (from -0), true, an object.
+RESPELT = r'^(?:-?[0-9][0-9]*[.E].*|-?0|true|false|"?[+-]?(?:NaN|INF|Infinity)"?|[\[{].*)$'
 _NON_FINITE = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity"}
 
 
@@ -52,20 +54,33 @@ def decode(df: DataFrame, keep=("topic", "partition", "offset"), value_col: str
     all 13, or only ``fields`` (in schema order) when a job needs fewer.
 
     The value is parsed once into a struct, and the fields are read from
-    that struct in a second projection.  Reading each field straight off
-    the parse would let the optimizer split it into one parse per field;
-    parsing only the fields a job reads saves the conversion of the rest.
+    that struct in a later projection.  Reading each field straight off the
+    parse would let the optimizer split it into one parse per field; parsing
+    only the fields a job reads saves the conversion of the rest.  Filters on
+    decoded fields would be pushed below that projection and repeat the parse:
+    put such conditions into an aggregate, or land the rows first.
+
+    Spark's parser accepts more than one JSON object, and respells numbers.
+    Only the few values in which that could show are parsed again, strictly.
     """
     names = [n for n in OBSERVATION_NAMES if fields is None or n in fields]
     full = OBSERVATION_TEXT_SCHEMA if lenient else OBSERVATION_SCHEMA
-    schema = T.StructType([f for f in full.fields if f.name in names])
+    schema = T.StructType([f for f in full.fields if f.name in names]).simpleString()
     keep_cols = [F.col(c) if isinstance(c, str) else c for c in keep]
-    text = value_text(value_col)
-    if not lenient:
-        text = F.regexp_replace(text, QUOTED_NOT_FINITE, "$1null")
-    parsed = df.select(*keep_cols, single_json(text, schema.simpleString()).alias("_observation"))
-    kept = [c for c in parsed.columns if c != "_observation"]
-    return parsed.select(*kept, *_field_columns(F.col("_observation"), lenient, names))
+    quick = F.from_json(value_text(value_col), schema, {"allowSingleQuotes": "false"})
+    parsed = df.select(*keep_cols, value_text(value_col).alias("_text"), quick.alias("_quick"))
+    kept = [c for c in parsed.columns if c not in ("_text", "_quick")]
+    # A text whose first closing brace is its last character holds one object.
+    doubt = F.octet_length(F.substring_index("_text", "}", 1)) + 1 != F.octet_length("_text")
+    for name in names:
+        value = F.col("_quick").getField(name)
+        if name in STRING_FIELDS:
+            doubt = doubt | value.rlike(RESPELT)
+        elif not lenient:
+            doubt = doubt | F.isnan(value) | (F.abs(value) == float("inf"))
+    again = single_json(as_written("_text", STRING_FIELDS, () if lenient else FLOAT_FIELDS), schema)
+    exact = parsed.select(*kept, F.when(doubt, again).otherwise(F.col("_quick")).alias("_observation"))
+    return exact.select(*kept, *_field_columns(F.col("_observation"), lenient, names))
 
 
 def with_value_kind(df: DataFrame, value_col: str = "value") -> DataFrame:

@@ -11,7 +11,7 @@ winning; the lookup runs inside the row, with no join and no shuffle.
 from pyspark.sql import Column, DataFrame, functions as F
 
 from hazardcast import rules
-from hazardcast.functions.text import decimal_or_null, is_json_object
+from hazardcast.functions.text import as_written, decimal_or_null, is_json_object, single_json
 from hazardcast.functions.weather import feels_like, fill_rain
 from hazardcast.schemas import OBSERVATION_FIELDS, READING_FIELDS, READING_SCHEMA, STATION_BODY_SCHEMA
 
@@ -25,7 +25,8 @@ NORMALIZED_COLUMNS = READING_KEY + [
 def parse_answers(fetches: DataFrame) -> DataFrame:
     """Adds the parsed body ``d`` and ``reject_reason`` (null for a usable
     answer: status 200 and a JSON object holding an ``hourly`` object)."""
-    parsed = fetches.withColumn("d", F.from_json(F.col("body"), STATION_BODY_SCHEMA))
+    d = single_json(as_written("body", READING_FIELDS), f"struct<{STATION_BODY_SCHEMA}>")
+    parsed = fetches.withColumn("d", d)
     reason = (F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("http_status"))
               .when(F.col("d.hourly").isNotNull(), F.lit(None).cast("string"))
               .when(~F.coalesce(is_json_object(F.col("body")), F.lit(False)), F.lit("not_json"))

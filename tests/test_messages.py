@@ -77,3 +77,22 @@ def test_only_one_json_object_is_a_message(spark):
     assert [r.offset for r in messages.quarantine_rows(df).orderBy("offset").collect()] == [0, 1, 2]
     again = messages.decode(messages.encode(messages.decode(df.where("offset = 4"), keep=())), keep=()).first()
     assert again.temperature != again.temperature
+
+
+def test_values_read_as_written(spark):
+    # Made-up values whose spelling a parser might change, or whose kind does not fit.
+    values = {'{"humidite": 81.50}': "81.50", '{"humidite":1e2, "x": {"humidite": 7.0}}': "1e2", '{"humidite": -0}': "-0",
+              '{"humidite": true}': None, '{"humidite": {"a": [1]}}': None, '{"humidite": [5]}': None, '{"humidite": "true"}': "true",
+              '{"humidite": "5.50"}': "5.50", '{"humidite": NaN}': None, '{"humidite": "NaN"}': "NaN", '{"humidite": 0}': "0",
+              '{"x": "}", "humidite": 1.0}': "1.0", '{"x": "\\\\"humidite\\\\": 1.0", "humidite": 2}': "2"}
+    for lenient in (False, True):
+        rows = messages.decode(records(spark, [v.replace('\\\\"', '\\"') for v in values]), lenient=lenient).orderBy("offset").collect()
+        assert [r.humidite for r in rows] == list(values.values())
+
+
+def test_each_message_is_parsed_once(spark, sf001):
+    from hazardcast.plans import monitoring, topic
+    for job in (monitoring.location_latest_observation, monitoring.approx_distinct_locations_hourly, topic.decode_messages):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        # One parse of each text, and one more of doubtful ones.
+        assert plan.count("from_json") == 2

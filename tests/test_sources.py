@@ -83,3 +83,23 @@ def test_request_ids_differ_between_polls(spark):
     cities = city_requests(spark.createDataFrame([("A",), ("B",), ("C",)], "city string"))
     polls = http.city_fetch_requests(cities, "monday").union(http.city_fetch_requests(cities, "tuesday"))
     assert polls.select("request_id").distinct().count() == 6
+
+
+def test_city_answers_are_read_strictly(spark):
+    from hazardcast.operators import city
+    # Made-up answers: respelt numbers, quoted words, text after the object and single quotes.
+    bodies = ['{"main": {"temp": "NaN", "humidity": 70.50}, "wind": {"speed": 3}}', '{"main": {"temp": 1}} x', "{'main': {'temp': 1}}",
+              '{"main": {"temp": 1.5, "humidity": "70"}}']
+    rows = spark.createDataFrame([(i, "A", None, 200, b) for i, b in enumerate(bodies)],
+                                 "request_id long, city string, fetched_at timestamp, status int, body string")
+    found = city.flatten(rows).orderBy("request_id").collect()
+    assert [(r.temperature, r.humidite, r.error) for r in found] == [
+        (None, "70.50", None), (None, None, "not_json"), (None, None, "not_json"), (1.5, "70", None)]
+
+
+def test_station_readings_keep_their_spelling(spark):
+    from hazardcast.operators import station
+    body = '{"stations": [], "hourly": {"_params": ["x"], "07": [{"temperature": 5.50, "humidite": "7.0", "pression": null}]}}'
+    rows = spark.createDataFrame([(1, 200, body), (2, 200, body + " x")], "request_id long, status int, body string")
+    found = station.explode_hourly(rows).collect()
+    assert [(r.request_id, r.temperature, r.humidite, r.pression) for r in found] == [(1, "5.50", "7.0", None)]
