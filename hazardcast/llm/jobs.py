@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardcast.llm import (decontaminate, languages, licenses, near_copies, packing, quality, repeats, scoring, sharding,
-                            whitening)
+                            urls, whitening)
 
 TOKENIZER = "word_bpe_49k.json"
+#: Sites that are blocked or allowed, with their subdomains, and from which path on.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,6 +62,12 @@ def uniform_shards(spark: SparkSession, folder: str) -> DataFrame:
                                                 F.lit(None).cast("int").alias("grown_shard"))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages may be used.  Aliases are the addresses that pages name themselves and those that differ only in form."""
+    pages = table(spark, folder, "pages")
+    return urls.judge_urls(pages, urls.page_links(pages), URL_RULES)
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their 4-word shingles."""
     return near_copies.near_copies(table(spark, folder, "documents"), size=4, percent=85)

@@ -27,6 +27,12 @@ OVERLAP = 3.0
 LETTERS = bytes(b if 0x61 <= b <= 0x7A or b >= 0x80 else b + 32 if 0x41 <= b <= 0x5A else 32 for b in range(256))
 
 
+def primary_tag(declared: Column) -> Column:
+    """``en`` for ``en``, ``EN`` and ``en-US``; empty for what is no language tag.
+    There are fewer than 20,000 of these, whatever web pages declare."""
+    return F.lower(F.regexp_extract(declared, r"^\s*([A-Za-z]{2,3})(?:[-_][A-Za-z0-9_-]*)?\s*$", 1))
+
+
 def triples(text: str | None) -> np.ndarray:
     """How often each hashed triple of bytes occurs; triples of spaces don't count."""
     padded = f" {text or ''} ".encode("utf-8", "surrogatepass").translate(LETTERS)
@@ -73,7 +79,7 @@ def identify_languages(docs: DataFrame, accepted: list[str] | None = None, doc_i
     ``declared``, ``host`` and ``suffix`` name the columns with the language
     that the markup declares, the host and its address suffix; a null or
     missing one adds no evidence.  The languages are all those that a
-    document with letters declares.  A text without letters, null or empty
+    document with letters declares, by their primary tags in lower case.  A text without letters, null or empty
     ones too, has no language.  A document is kept if its language is one of
     ``accepted`` (any, if None) with a probability above one half.  Ties go
     to the first language in order.  Repeated rows give repeated results.
@@ -83,18 +89,22 @@ def identify_languages(docs: DataFrame, accepted: list[str] | None = None, doc_i
 
     scratch = Scratch(docs.sparkSession, "languages")
     known = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"),
-                        given(declared).alias("declared"), given(host).alias("host"), given(suffix).alias("suffix"))
+                        primary_tag(given(declared)).alias("declared"), given(host).alias("host"), given(suffix).alias("suffix"))
     languages, model = train(known, scratch)
     id_type = known.schema["doc_id"].dataType.simpleString()
     if not languages:
         return known.select("doc_id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"),
                             F.lit(False).alias("kept"))
 
+    def likelihoods(text: str | None) -> list[float] | None:
+        counts = triples(text)
+        return (model @ counts / OVERLAP).tolist() if counts.any() else None
+
     def read(batches):
         for batch in batches:
-            counts = [triples(t.as_py()) for t in batch.column(1)]
-            scores = [(model @ c / OVERLAP).tolist() if c.any() else None for c in counts]
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in (0, 2, 3, 4)), pa.array(scores, pa.list_(pa.float64()))],
+            # The counts of one text take 64 KB, so only its scores are kept.
+            scores = pa.array([likelihoods(t.as_py()) for t in batch.column(1)], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in (0, 2, 3, 4)), scores],
                                              ["doc_id", "declared", "host", "suffix", "scores"])
 
     scored = scratch.land(known.mapInArrow(read, f"doc_id {id_type}, declared string, host string, suffix string, "

@@ -134,7 +134,7 @@ def manifest(rows: DataFrame, fields: list[str], key: str = "doc_id", group: str
     subroots = scratch.land(ranked(groups, ["row.name"], scratch, "groups"), "subroots")
     upper = grown(subroots, scratch, "groups")
     root = roots(subroots, upper).first()
-    start = rows.sparkSession.range(1).select(F.lit("").alias("tree"), F.array().cast(f"array<{SIBLINGS}>").alias("path"))
+    start = scratch.land(rows.sparkSession.range(1).select(F.lit("").alias("tree"), F.array().cast(f"array<{SIBLINGS}>").alias("path")), "start")
     tops = traced(subroots, upper, start).select(F.col("row.name").alias("tree"), F.col("digest").alias("subroot"), "path")
     return traced(leaves, levels, scratch.land(tops, "tops")).select(
         F.col("row.key").alias(key), *(F.col(f"row.keep_{i}").alias(c) for i, c in enumerate(keep)), F.col("digest").alias("leaf"),
