@@ -34,9 +34,10 @@ def humidity_number(humidite) -> Column:
     return decimal_or_null(_col(humidite))
 
 
-def rain_risk(humidite, description) -> Column:
-    """'probable' for high humidity with clouds, or any rain mention."""
-    h = humidity_number(humidite)
+def rain_risk(humidite, description, read=humidity_number) -> Column:
+    """'probable' for high humidity with clouds, or any rain mention.
+    ``read`` turns the humidity column into a number; ``F.col`` if it is one."""
+    h = read(humidite)
     d = _col(description)
     cond = ((h >= rules.RAIN_HUMIDITY) & d.contains(rules.RAIN_CLOUD_WORD)) | d.contains(rules.RAIN_WORD)
     return F.when(cond, F.lit(rules.PROBABLE)).otherwise(F.lit(rules.NONE))
@@ -58,8 +59,8 @@ def gust_risk(wind, factor: float = 1.0) -> Column:
     return banded(w, rules.GUST_BANDS, rules.NONE)
 
 
-def humidity_risk(humidite, profile: str = rules.COMPAT) -> Column:
-    return banded(humidity_number(humidite), rules.HUMIDITY_BANDS[profile], rules.HUMIDITY_DEFAULT[profile])
+def humidity_risk(humidite, profile: str = rules.COMPAT, read=humidity_number) -> Column:
+    return banded(read(humidite), rules.HUMIDITY_BANDS[profile], rules.HUMIDITY_DEFAULT[profile])
 
 
 def risk_label_columns(profile: str = rules.COMPAT) -> dict[str, Column]:

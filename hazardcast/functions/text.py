@@ -10,6 +10,10 @@ from pyspark.sql import Column, functions as F
 DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$"
 # A JSON number as Spark writes it back out (exponent allowed).
 NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+# What the parser makes of values that it respells or that are no text: 81.5, 1.0E2, 0 (from -0), true, an object.
+RESPELT = r'^(?:-?[0-9][0-9]*[.E].*|-?0|true|false|"?[+-]?(?:NaN|INF|Infinity)"?|[\[{].*)$'
+# Put before marked strings; no other JSON value begins with it.
+STRING_MARK = "s"
 # Observation time text: yyyy-MM-dd HH:mm:ss.
 TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -75,13 +79,18 @@ def single_json(text, schema: str) -> Column:
     return F.get(F.filter(F.array(alone), lambda a: F.size(a) == 1), F.lit(0))[0]
 
 
-def json_object_keys(text) -> Column:
-    """Top-level keys of the text if it is one JSON object, else null."""
+def json_members(text) -> Column:
+    """Top-level members of the text, as a map from keys to texts, if it is one JSON object; else null."""
     text, schema = _col(text), "map<string,string>"
     # A text whose first closing brace is its last character holds one value.
     alone = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
     quick = F.from_json(text, schema, {"allowSingleQuotes": "false"})
-    return F.map_keys(F.when(alone, quick).otherwise(single_json(text, schema)))
+    return F.when(alone, quick).otherwise(single_json(text, schema))
+
+
+def marked_strings(text, key: str) -> Column:
+    """JSON text in which string values of ``key`` begin with ``STRING_MARK``, which tells them from numbers."""
+    return F.regexp_replace(_col(text), rf'("{key}"\s*:\s*")', f"$1{STRING_MARK}")
 
 
 def as_written(text, texts: list[str], numbers: list[str] = ()) -> Column:

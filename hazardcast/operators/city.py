@@ -34,18 +34,18 @@ def failure_reason(status: Column, body: Column, main: Column) -> Column:
             .otherwise(F.lit("no_main")))
 
 
-def flatten(fetches: DataFrame) -> DataFrame:
+def flatten(fetches: DataFrame, keep=()) -> DataFrame:
     """One observation row per landed answer (copies not removed here):
     request_id, the observation values as doubles, humidity as its JSON
     text as written, the first sky description, the fetch time as UTC text, and error."""
     numbers = [path.partition(".")[2] for _, path in CITY_VALUES]
     d = single_json(as_written("body", ["humidity"], numbers), f"struct<{CITY_BODY_SCHEMA}>")
-    parsed = fetches.select("request_id", "city", "fetched_at", "status", "body", d.alias("d"))
+    parsed = fetches.select(*keep, "request_id", "city", "fetched_at", "status", "body", d.alias("d"))
     error = failure_reason(F.col("status"), F.col("body"), F.col("d.main"))
     ok = error.isNull()
     values = [F.when(ok, F.col(f"d.{path}")).alias(name) for name, path in CITY_VALUES]
     return parsed.select(
-        "request_id",
+        *keep, "request_id",
         F.col("city").alias("location"),
         *values[:5],
         F.when(ok, F.col("d.main.humidity")).alias("humidite"),

@@ -10,15 +10,13 @@ that is null, not JSON or not an object decodes to all nulls and is kept.
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from hazardcast.functions.text import NUMBER_PATTERN, as_written, json_kind, single_json
+from hazardcast.functions.text import NUMBER_PATTERN, RESPELT, as_written, json_kind, single_json
 from hazardcast.schemas import (
     FLOAT_FIELDS, OBSERVATION_FIELDS, OBSERVATION_NAMES, OBSERVATION_SCHEMA, OBSERVATION_TEXT_SCHEMA, STRING_FIELDS,
 )
 
 # A quoted NaN or infinity in one of the numeric fields: it is text, not a number.
 QUOTED_NOT_FINITE = r'("(?:' + "|".join(FLOAT_FIELDS) + r')"\s*:\s*)"(NaN|[+-]?INF|[+-]?Infinity)"'
-# What the parser makes of values that it respells or that are no text: 81.5, 1.0E2, 0 (from -0), true, an object.
-RESPELT = r'^(?:-?[0-9][0-9]*[.E].*|-?0|true|false|"?[+-]?(?:NaN|INF|Infinity)"?|[\[{].*)$'
 _NON_FINITE = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity"}
 
 

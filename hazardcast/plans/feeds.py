@@ -11,7 +11,7 @@ from hazardcast import rules
 from hazardcast.functions.risk import gust_risk
 from hazardcast.functions.weather import feels_like as wind_chill, fill_rain as rain_pair
 from hazardcast.functions.text import decimal_or_null, is_json_object
-from hazardcast.operators import city, messages, risk, station
+from hazardcast.operators import city, forecast, messages, risk, station
 from hazardcast.schemas import OBSERVATION_NAMES, READING_FIELDS
 from hazardcast.sinks import topic as topic_sink
 from hazardcast.sinks import versioned
@@ -47,7 +47,7 @@ def city_observations(spark: SparkSession, folder: str) -> DataFrame:
     return city.as_observations(flatten_city(spark, folder))
 
 
-def _publish_rows(spark: SparkSession, rows: DataFrame, rejects: DataFrame | None, job: str,
+def publish_rows(spark: SparkSession, rows: DataFrame, rejects: DataFrame | None, job: str,
                   topic: str = TOPIC_NAME, kafka: dict | None = None) -> DataFrame:
     """Lands the rows with their messages, publishes the messages, writes
     the rejects, and returns the landed rows.  Landing first fixes each
@@ -70,7 +70,7 @@ def city_feed_publish(spark: SparkSession, folder: str, topic: str = TOPIC_NAME,
     """City feed: each usable answer published as one keyed JSON message;
     the others written to a rejects table with their reason.  With
     ``kafka`` options the messages go to that broker's ``topic``."""
-    return _publish_rows(spark, city_observations(spark, folder), city_rejects(spark, folder), "city_feed",
+    return publish_rows(spark, city_observations(spark, folder), city_rejects(spark, folder), "city_feed",
                          topic, kafka)
 
 
@@ -168,7 +168,7 @@ def station_feed_publish(spark: SparkSession, folder: str, topic: str = TOPIC_NA
     """Station feed: every reading published as one keyed JSON message;
     unusable answers written to a rejects table with their reason.
     With ``kafka`` options the messages go to that broker's ``topic``."""
-    return _publish_rows(spark, station_observations(spark, folder), station_rejects(spark, folder), "station_feed",
+    return publish_rows(spark, station_observations(spark, folder), station_rejects(spark, folder), "station_feed",
                          topic, kafka)
 
 
@@ -232,6 +232,13 @@ def station_readings_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return versioned.read_latest(spark, table).select(*cols)
 
 
+def temperature_forecast(spark: SparkSession, folder: str, start: str = "2026-05-01 00:00:00") -> DataFrame:
+    """Temperatures read from ``start`` on (UTC) beside what was forecast for them a day ahead."""
+    current = station_readings_upsert(spark, folder).select("station_id", "timestamp", "temperature")
+    # The texts are all of one form, so they sort by time.
+    return forecast.day_ahead(current).where(F.col("timestamp") >= start)
+
+
 def station_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Current name of each station id listed in any usable answer."""
     return station.directory(read_table(spark, folder, STATION_FETCHES))
