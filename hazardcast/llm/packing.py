@@ -21,7 +21,7 @@ from hazardcast.llm.work import Scratch
 #: sequences part empty, out of tens of thousands.
 GROUP = 100_000
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 class WordIds:
@@ -36,22 +36,33 @@ class WordIds:
         which takes half the time of one call for each."""
         if len(self.known) >= REMEMBERED:
             self.known.clear()
-        new = list(set(words).difference(self.known))
+        unknown = {word: self.parts(word) for word in set(words).difference(self.known)}
+        new = list({part for parts in unknown.values() for part in parts}.difference(self.known))
         if new:
             found = self.encode(" ".join(new), add_special_tokens=False)
             packed = np.array(found.ids, "<u4").tobytes()
             firsts = np.cumsum([0, *(len(word) + 1 for word in new)])
             cuts = (4 * np.searchsorted([start for start, _ in found.offsets], firsts)).tolist()
             self.known.update(zip(new, (packed[i:j] for i, j in itertools.pairwise(cuts)), strict=True))
+        for word, parts in unknown.items():
+            if len(parts) > 1:
+                self.known[word] = b"".join(map(self.known.__getitem__, parts))
         return b"".join(map(self.known.__getitem__, words))
 
+    @staticmethod
+    def parts(word: str) -> tuple[str, ...]:
+        """A word and the punctuation after it, which the tokenizer always separates from a letter."""
+        stem = word.rstrip(".,;:!?")
+        return (stem, word[len(stem):]) if stem != word and stem and stem[-1].lower()[-1].isalpha() else (word,)
+
 
 def tokenize(docs: DataFrame, tokenizer: str, max_tokens: int = 4096, end_id: int = 1,
              doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Pieces of at most ``max_tokens`` ids: doc_id, piece, start, length, ids.
 
-    ``tokenizer`` is the path of a tokenizer file that splits texts at white
-    space, so that words can be encoded one by one.  ``ids`` are unsigned
+    ``tokenizer`` is the path of a tokenizer file that ignores case and splits
+    texts at white space and between letters and punctuation, so that words
+    can be encoded one by one.  ``ids`` are unsigned
     32-bit little-endian numbers.  Every document ends with ``end_id``; a
     null text counts as an empty one and gives one piece that holds only
     that.  Repeated rows give repeated pieces.
@@ -68,7 +79,8 @@ def tokenize(docs: DataFrame, tokenizer: str, max_tokens: int = 4096, end_id: in
         for batch in batches:
             out = defaultdict(list)
             for i, t in zip(batch.column(0), batch.column(1), strict=True):
-                t = t.as_py() or ""
+                # The tokenizer lower-cases texts anyway; so fewer words differ.
+                t = t.as_buffer().to_pybytes().lower().decode() if t.is_valid else ""
                 # str.split also splits at these four separators, which the tokenizer keeps
                 words = [t] if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split()
                 ids = known.ids(words) + end
