@@ -22,6 +22,8 @@ from hazardcast.llm.work import Scratch
 GROUP = 100_000
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 800_000
+#: Texts whose new words are encoded together.
+TOGETHER = 32
 
 
 class WordIds:
@@ -31,12 +33,12 @@ class WordIds:
         self.encode = tokenizer.encode
         self.known: dict[str, bytes] = {}
 
-    def ids(self, words: list[str]) -> bytes:
-        """The ids of all ``words``.  Those not known yet are encoded together,
-        which takes half the time of one call for each."""
+    def ids(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of the words of each text.  Words not known yet are encoded
+        together, which takes half the time of one call for each."""
         if len(self.known) >= REMEMBERED:
             self.known.clear()
-        unknown = {word: self.parts(word) for word in set(words).difference(self.known)}
+        unknown = {word: self.parts(word) for word in set().union(*texts).difference(self.known)}
         new = list({part for parts in unknown.values() for part in parts}.difference(self.known))
         if new:
             found = self.encode(" ".join(new), add_special_tokens=False)
@@ -47,7 +49,7 @@ class WordIds:
         for word, parts in unknown.items():
             if len(parts) > 1:
                 self.known[word] = b"".join(map(self.known.__getitem__, parts))
-        return b"".join(map(self.known.__getitem__, words))
+        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
 
     @staticmethod
     def parts(word: str) -> tuple[str, ...]:
@@ -71,6 +73,12 @@ def tokenize(docs: DataFrame, tokenizer: str, max_tokens: int = 4096, end_id: in
         definition = file.read()
     end, most = struct.pack("<I", end_id), 4 * max_tokens
 
+    def words_of(text: pa.StringScalar) -> list[str]:
+        # The tokenizer lower-cases texts anyway; so fewer words differ.
+        text = text.as_buffer().to_pybytes().lower().decode() if text.is_valid else ""
+        # str.split also splits at these four separators, which the tokenizer keeps
+        return [text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+
     def encode(batches):
         from tokenizers import Tokenizer
 
@@ -78,12 +86,10 @@ def tokenize(docs: DataFrame, tokenizer: str, max_tokens: int = 4096, end_id: in
         known = WordIds(model)
         for batch in batches:
             out = defaultdict(list)
-            for i, t in zip(batch.column(0), batch.column(1), strict=True):
-                # The tokenizer lower-cases texts anyway; so fewer words differ.
-                t = t.as_buffer().to_pybytes().lower().decode() if t.is_valid else ""
-                # str.split also splits at these four separators, which the tokenizer keeps
-                words = [t] if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split()
-                ids = known.ids(words) + end
+            found = (ids for at in range(0, len(batch), TOGETHER)
+                     for ids in known.ids([words_of(t) for t in batch.column(1)[at:at + TOGETHER]]))
+            for i, ids in zip(batch.column(0), found, strict=True):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), most)):
                     part = ids[at:at + most]
                     out["doc_id"].append(i.as_py())
