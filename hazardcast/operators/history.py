@@ -31,19 +31,20 @@ def number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.cast("double"))
 
 
-def readings(records: DataFrame, city_zone: str = CITY_ZONE) -> DataFrame:
+def readings(records: DataFrame, city_zone: str = CITY_ZONE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Record key, value, the columns of the history, and ``reason``: null for a usable record.
+    Columns of the records named in ``keep`` come along.
 
     A message with the key ``pluie_1h`` is a station's, any other a city's.
     City times are local ones of ``city_zone``: those skipped when clocks go
     forward count from before the change, and those that occur twice are the
     earlier ones.  City winds are converted to km/h.  NaN becomes null.
     """
-    found = records.select(*RECORD_KEY, "value", value_text().alias("_text")).withColumn("_quick", json_members("_text"))
+    found = records.select(*RECORD_KEY, *keep, "value", value_text().alias("_text")).withColumn("_quick", json_members("_text"))
     # Numbers in place of text are spelt anew by the parser, which shows in these two alone.
     respelt = F.col("_quick")["location"].rlike(RESPELT) | F.col("_quick")["description"].rlike(RESPELT)
     again = json_members(as_written("_text", ["location", "description"]))
-    found = found.select(*RECORD_KEY, "value", F.map_keys("_quick").alias("_keys"),
+    found = found.select(*RECORD_KEY, *keep, "value", F.map_keys("_quick").alias("_keys"),
                          F.when(respelt, again).otherwise(F.col("_quick")).alias("_m"))
     members, raw = F.col("_m"), ~F.array_contains("_keys", "location")
 
@@ -55,7 +56,7 @@ def readings(records: DataFrame, city_zone: str = CITY_ZONE) -> DataFrame:
     values = {name: number(field(name)) for name in NUMBERS + RAIN}
     values["vent"] = F.when(station, values["vent"]).otherwise(values["vent"] * rules.MS_TO_KMH)
     out = found.select(
-        *RECORD_KEY, "value", F.when(station, "station").otherwise("city").alias("feed"),
+        *RECORD_KEY, *keep, "value", F.when(station, "station").otherwise("city").alias("feed"),
         F.trim(field("location")).alias("location"), F.when(station, clock).otherwise(F.to_utc_timestamp(clock, city_zone)).alias("observed_at"),
         *(values[name].alias(name) for name in NUMBERS), members["description"].alias("description"),
         *(values[name].alias(name) for name in RAIN), members.isNull().alias("_none"))
@@ -69,13 +70,18 @@ def composed(names: pd.Series) -> pd.Series:
     return names.map(lambda name: unicodedata.normalize("NFC", name))
 
 
-def history(usable: DataFrame) -> DataFrame:
-    """Distinct observations, with names in composed Unicode.  Spark has no
-    function for that, so names that may need it, and only these, go through
-    Python: characters before U+0300 are always composed."""
+def with_composed_names(rows: DataFrame) -> DataFrame:
+    """``rows`` with locations in composed Unicode.  Spark has no function for
+    that, so names that may need it, and only these, go through Python:
+    characters before U+0300 are always composed."""
     may_differ = F.col("location").rlike(r"[^\x{0}-\x{2FF}]")
-    same = usable.where(~may_differ).select(*COLUMNS)
-    return same.unionByName(usable.where(may_differ).select(*COLUMNS).withColumn("location", F.pandas_udf(composed, "string")("location"))).distinct()
+    return rows.where(~may_differ).unionByName(
+        rows.where(may_differ).withColumn("location", F.pandas_udf(composed, "string")("location")))
+
+
+def history(usable: DataFrame) -> DataFrame:
+    """Distinct observations."""
+    return with_composed_names(usable.select(*COLUMNS)).distinct()
 
 
 def judgements() -> dict[str, tuple[Column, Column]]:

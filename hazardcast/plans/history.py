@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hazardcast.functions.text import STRING_MARK, json_members, marked_strings
 from hazardcast.functions.weather import feels_like
-from hazardcast.operators import history
+from hazardcast.operators import climate, history
 from hazardcast.operators.messages import decode, value_text
 from hazardcast.plans.topic import topic
 from hazardcast.schemas import RECORD_KEY
@@ -26,6 +26,12 @@ def hazard_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return history.episodes(observation_history(spark, folder))
 
 
+def climate_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly temperatures per feed and location, and per feed, from daily summaries that are stored first."""
+    days = land(climate.daily(observation_history(spark, folder)), f"{run_folder(spark, 'climate_summary')}/days")
+    return climate.summarise(days, F.trunc("day", "month"), "month")
+
+
 def feels_like_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Published feels-like temperatures of station readings beside recomputed
     ones.  ``lost`` marks those sent as text, which the strict decoder drops."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazardcast.operators import risk
 from hazardcast.schemas import ALERT_COLUMNS, RISK_STATE_COLUMNS
 from hazardcast.sources.tables import CITY_FETCHES, STATION_FETCHES, TOPIC, run_folder
-from hazardcast.streaming import landing, risk as risk_streams
+from hazardcast.streaming import landing, notices, risk as risk_streams
 from hazardcast.streaming.source import landed_stream
 
 TO_END = {"availableNow": True}
@@ -74,6 +74,13 @@ def stream_daily_risk(spark: SparkSession, folder: str) -> DataFrame:
     return state.select("location", "day", *RISK_STATE_COLUMNS[1:])
 
 
+def hazard_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """One notice when a hazard begins at a location and one when it clears."""
+    out = run_folder(spark, "hazard_notices")
+    risk_streams.run_to_end(notices.start(landed_stream(spark, folder, TOPIC), out, f"{out}/checkpoint", TO_END))
+    return notices.read(spark, out)
+
+
 def observation_landing_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The topic landed as decoded observations; undecodable records go to
     a quarantine table beside it."""
