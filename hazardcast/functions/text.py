@@ -29,6 +29,12 @@ def decimal_or_null(c, dtype: str = "double") -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), F.regexp_extract(c, DECIMAL_PATTERN, 1).cast(dtype))
 
 
+def json_number(text) -> Column:
+    """A JSON number or quoted decimal as a double; null for anything else, NaN included."""
+    text = _col(text)
+    return F.when(text.rlike(NUMBER_PATTERN), text.cast("double"))
+
+
 def form_encode(c) -> Column:
     """HTML form encoding of the UTF-8 text: letters, digits, '.', '-' and
     '_' unchanged, space as '+', every other byte as %XX."""

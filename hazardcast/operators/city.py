@@ -7,7 +7,7 @@ reason and no weather values, so failures can be retried and counted.
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from hazardcast.functions.text import as_written, is_json_object, single_json, utc_text
+from hazardcast.functions.text import as_written, is_json_object, marked_strings, single_json, utc_text
 from hazardcast.schemas import CITY_BODY_SCHEMA, OBSERVATION_FIELDS
 
 # (observation field, path in the answer)
@@ -20,6 +20,9 @@ CITY_VALUES = [
     ("vent", "wind.speed"),
 ]
 
+#: 9999-12-31 23:59:59 UTC
+LAST_SECOND = 253_402_300_799
+
 FLAT_COLUMNS = ["request_id", "location", "temperature", "temperature_ressentie", "temperature_min",
                 "temperature_max", "pression", "humidite", "vent", "description", "timestamp", "error"]
 
@@ -57,6 +60,14 @@ def flatten(fetches: DataFrame, keep=()) -> DataFrame:
     )
 
 
+def measured_at(body) -> Column:
+    """When the weather in an answer was measured: its ``dt``, if that is a
+    plain integer and lies in the years 1970 to 9999."""
+    written = F.from_json(marked_strings(body, "dt"), "struct<dt: string>")["dt"]
+    seconds = F.when(written.rlike(r"^-?[0-9]{1,12}$"), written.cast("bigint"))
+    return F.when(seconds.between(0, LAST_SECOND), F.timestamp_seconds(seconds))
+
+
 def as_observations(flat: DataFrame, keep=("request_id",)) -> DataFrame:
     """Usable flattened answers in the 13-field observation schema; air
     quality and rain are not sent by the city feed."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from hazardcast import rules
 from hazardcast.functions.risk import frost_risk, gust_risk, heat_risk, humidity_risk, is_harmful, label_of_rank, rain_risk, severity_rank
-from hazardcast.functions.text import NUMBER_PATTERN, RESPELT, as_written, json_members, utc_epoch_seconds_of_text
+from hazardcast.functions.text import RESPELT, as_written, json_members, json_number, utc_epoch_seconds_of_text
 from hazardcast.operators.messages import value_text
 from hazardcast.schemas import NATURES, RECORD_KEY
 
@@ -26,11 +26,6 @@ COLUMNS = ["feed", "location", "observed_at", *NUMBERS, "description", *RAIN]
 RAW_NAMES = {"location": "id_station", "timestamp": "dh_utc", "vent": "vent_moyen"}
 
 
-def number(text: Column) -> Column:
-    """A JSON number or quoted decimal as a double; null for anything else, NaN included."""
-    return F.when(text.rlike(NUMBER_PATTERN), text.cast("double"))
-
-
 def readings(records: DataFrame, city_zone: str = CITY_ZONE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Record key, value, the columns of the history, and ``reason``: null for a usable record.
     Columns of the records named in ``keep`` come along.
@@ -53,7 +48,7 @@ def readings(records: DataFrame, city_zone: str = CITY_ZONE, keep: tuple[str, ..
 
     station = F.array_contains("_keys", "pluie_1h")
     clock = F.timestamp_seconds(utc_epoch_seconds_of_text(field("timestamp")))
-    values = {name: number(field(name)) for name in NUMBERS + RAIN}
+    values = {name: json_number(field(name)) for name in NUMBERS + RAIN}
     values["vent"] = F.when(station, values["vent"]).otherwise(values["vent"] * rules.MS_TO_KMH)
     out = found.select(
         *RECORD_KEY, *keep, "value", F.when(station, "station").otherwise("city").alias("feed"),

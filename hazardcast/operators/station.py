@@ -13,19 +13,21 @@ from pyspark.sql import Column, DataFrame, functions as F
 from hazardcast import rules
 from hazardcast.functions.text import as_written, decimal_or_null, is_json_object, single_json
 from hazardcast.functions.weather import feels_like, fill_rain
-from hazardcast.schemas import OBSERVATION_FIELDS, READING_FIELDS, READING_SCHEMA, STATION_BODY_SCHEMA
+from hazardcast.schemas import OBSERVATION_FIELDS, READING_FIELDS, STATION_BODY_SCHEMA, reading_schema
 
 PARAMS_KEY = "_params"
+#: Measured gust in km/h, which observations leave out.
+GUST = "vent_rafales"
 READING_KEY = ["request_id", "station_id", "pos"]
 NORMALIZED_COLUMNS = READING_KEY + [
     "location", "timestamp", "temperature", "pression", "humidite", "vent", "temperature_min",
     "temperature_max", "pluie_3h", "pluie_1h", "temperature_ressentie"]
 
 
-def parse_answers(fetches: DataFrame) -> DataFrame:
+def parse_answers(fetches: DataFrame, fields=READING_FIELDS) -> DataFrame:
     """Adds the parsed body ``d`` and ``reject_reason`` (null for a usable
     answer: status 200 and a JSON object holding an ``hourly`` object)."""
-    d = single_json(as_written("body", READING_FIELDS), f"struct<{STATION_BODY_SCHEMA}>")
+    d = single_json(as_written("body", fields), f"struct<{STATION_BODY_SCHEMA}>")
     parsed = fetches.withColumn("d", d)
     reason = (F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("http_status"))
               .when(F.col("d.hourly").isNotNull(), F.lit(None).cast("string"))
@@ -35,23 +37,23 @@ def parse_answers(fetches: DataFrame) -> DataFrame:
     return parsed.withColumn("reject_reason", reason)
 
 
-def explode_hourly(fetches: DataFrame, keep=()) -> DataFrame:
+def explode_hourly(fetches: DataFrame, keep=(), fields=READING_FIELDS) -> DataFrame:
     """One row per reading of each usable answer (copies not removed here):
     request_id, station_id (the hourly key), pos (0-based), the reading's
-    values as text, and ``name`` from the same answer's station list."""
+    ``fields`` as text, and ``name`` from the same answer's station list."""
     # Unusable answers have nothing to explode.  A filter would be pushed below the parse and repeat it.
     usable = F.when(F.col("reject_reason").isNull(), F.map_filter("d.hourly", lambda k, v: k != PARAMS_KEY))
-    series = parse_answers(fetches).select(
+    series = parse_answers(fetches, fields).select(
         "request_id", *keep, F.col("d.stations").alias("stations"), F.explode(usable).alias("station_id", "raw"))
     same_id = F.filter("stations", lambda s: s.getField("id") == F.col("station_id"))
     # Elements are parsed one by one, so that one of another kind leaves the others alone.
     readings = series.select(
         "request_id", *keep, "station_id", F.try_element_at(same_id, F.lit(-1)).getField("name").alias("name"),
         F.posexplode(F.from_json("raw", "array<string>")).alias("pos", "one"))
-    parsed = readings.withColumn("r", F.from_json("one", READING_SCHEMA))
+    parsed = readings.withColumn("r", F.from_json("one", reading_schema(fields)))
     return parsed.select(
         "request_id", *keep, "station_id", "pos",
-        *[F.col("r").getField(f).alias(f) for f in READING_FIELDS], "name")
+        *[F.col("r").getField(f).alias(f) for f in fields], "name")
 
 
 def normalize(readings: DataFrame, profile: str = rules.COMPAT, keep=()) -> DataFrame:

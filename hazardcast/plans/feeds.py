@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from hazardcast import rules
 from hazardcast.functions.risk import gust_risk
 from hazardcast.functions.weather import feels_like as wind_chill, fill_rain as rain_pair
-from hazardcast.functions.text import decimal_or_null, is_json_object
+from hazardcast.functions.text import decimal_or_null, is_json_object, json_number
 from hazardcast.operators import city, forecast, messages, risk, station
 from hazardcast.schemas import OBSERVATION_NAMES, READING_FIELDS
 from hazardcast.sinks import topic as topic_sink
@@ -100,6 +100,14 @@ def risk_gust_converted(spark: SparkSession, folder: str) -> DataFrame:
     return flat.select("request_id", "location", gust_risk("vent", rules.MS_TO_KMH).alias("risque_rafale"))
 
 
+def city_observation_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How old the measurement in each usable answer was when it arrived."""
+    flat = city.flatten(read_table(spark, folder, CITY_FETCHES).withColumn("measured_at", city.measured_at("body")), keep=("measured_at",))
+    usable = distinct_records(flat.where("error is null").select("request_id", "city", "fetched_at", "measured_at"), ["request_id"])
+    delay = F.floor((F.unix_micros("fetched_at") - F.unix_micros("measured_at")) / 1_000_000)
+    return usable.withColumn("delay_seconds", delay.cast("bigint"))
+
+
 # --- station feed ----------------------------------------------------------
 
 def readings(spark: SparkSession, folder: str, keep=()) -> DataFrame:
@@ -172,6 +180,15 @@ def station_feed_publish(spark: SparkSession, folder: str, topic: str = TOPIC_NA
                          topic, kafka)
 
 
+def station_gust_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Gust risk of every reading from its measured gust; the mean wind never stands in for it."""
+    exploded = station.explode_hourly(read_table(spark, folder, STATION_FETCHES), fields=["dh_utc", station.GUST])
+    gust = F.coalesce(decimal_or_null(station.GUST), json_number(station.GUST))
+    return distinct_records(exploded, READING_KEY).select(
+        *READING_KEY, F.col("name").alias("location"), F.col("dh_utc").alias("timestamp"), gust.alias("rafale"),
+        gust_risk(gust).alias("risque_rafale"))
+
+
 def station_list_parse(spark: SparkSession, folder: str) -> DataFrame:
     return parse_station_list(read_table(spark, folder, STATION_WATCH))
 

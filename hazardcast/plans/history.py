@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hazardcast.functions.text import STRING_MARK, json_members, marked_strings
+from hazardcast.functions.text import STRING_MARK, json_members, json_number, marked_strings
 from hazardcast.functions.weather import feels_like
 from hazardcast.operators import climate, history
 from hazardcast.operators.messages import decode, value_text
@@ -41,8 +41,8 @@ def feels_like_audit(spark: SparkSession, folder: str) -> DataFrame:
                                .select(*RECORD_KEY, "location", "timestamp", F.map_keys("m").alias("keys"), F.col("m")["temperature"].alias("t"),
                                        F.col("m")["vent"].alias("v"), F.col("m")[published].alias("p")))
     rows = decoded.where(F.array_contains("keys", "pluie_1h") & F.array_contains("keys", published)).select(
-        *RECORD_KEY, "location", "timestamp", history.number(F.col("t")).alias("temperature"), history.number(F.col("v")).alias("vent"),
-        history.number(F.regexp_replace("p", f"^{STRING_MARK}", "")).alias("published"),
+        *RECORD_KEY, "location", "timestamp", json_number(F.col("t")).alias("temperature"), json_number(F.col("v")).alias("vent"),
+        json_number(F.regexp_replace("p", f"^{STRING_MARK}", "")).alias("published"),
         F.coalesce(F.col("p").startswith(STRING_MARK), F.lit(False)).alias("lost"))
     return (rows.withColumn("recomputed", feels_like("temperature", "vent"))
             .withColumn("difference", F.col("published") - F.col("recomputed")))

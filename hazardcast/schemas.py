@@ -67,7 +67,11 @@ READING_FIELDS = [
     "vent_moyen", "vent_direction", "pluie_3h", "pluie_1h",
 ]
 
-READING_SCHEMA = "struct<" + ", ".join(f"{f}: string" for f in READING_FIELDS) + ">"
+
+def reading_schema(fields) -> str:
+    """A station reading of which only ``fields`` are read, as text."""
+    return "struct<" + ", ".join(f"{f}: string" for f in fields) + ">"
+
 
 RISK_COLUMNS = ["risque_pluie", "risque_chaleur", "risque_gel", "risque_rafale", "risque_humidite"]
 NATURES = [c[len("risque_"):] for c in RISK_COLUMNS]

@@ -19,6 +19,8 @@ CITY_FETCHES = "city_fetches"
 STATION_FETCHES = "station_fetches"
 CITY_WATCH = "city_watch"
 STATION_WATCH = "station_watch"
+WATCH_PERIODS = "watch_periods"
+SUBSCRIPTIONS = "alert_subscriptions"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -32,7 +32,7 @@ def city_requests(watch: DataFrame, column: str = "city") -> DataFrame:
             .withColumn("query", F.concat(F.lit("q="), form_encode("city"), F.lit(f"&units={UNITS}"))))
 
 
-def _dense_index(df: DataFrame, order_col: str) -> DataFrame:
+def dense_index(df: DataFrame, order_col: str) -> DataFrame:
     """0-based dense index in ``order_col`` order without moving all rows to
     one task: range-sort, number rows inside each partition, and offset each
     partition by the row counts of the partitions before it (a table with
@@ -65,7 +65,7 @@ def station_requests(station_ids: DataFrame, as_of: datetime | None = None, batc
     as_of = as_of.astimezone(timezone.utc)
     start = (as_of - timedelta(hours=2)).strftime("%Y-%m-%d-%H")
     end = as_of.strftime("%Y-%m-%d")
-    indexed = _dense_index(station_ids.select("station_id"), "station_id")
+    indexed = dense_index(station_ids.select("station_id"), "station_id")
     grouped = (indexed.withColumn("request_no", (F.col("_index") / batch_size).cast("int"))
                .groupBy("request_no")
                .agg(F.array_sort(F.collect_list("station_id")).alias("ids")))
