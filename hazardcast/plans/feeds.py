@@ -48,14 +48,17 @@ def city_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_rows(spark: SparkSession, rows: DataFrame, rejects: DataFrame | None, job: str,
-                  topic: str = TOPIC_NAME, kafka: dict | None = None) -> DataFrame:
+                 topic: str = TOPIC_NAME, kafka: dict | None = None, out: str | None = None,
+                 offset_base: int | None = None) -> DataFrame:
     """Lands the rows with their messages, publishes the messages, writes
     the rejects, and returns the landed rows.  Landing first fixes each
-    row's random key, so a retried publish sends the same messages."""
-    out = run_folder(spark, job)
+    row's random key, so a retried publish sends the same messages.
+
+    With a folder ``out`` and an ``offset_base``, a second call replaces what the first one wrote."""
+    out = out or run_folder(spark, job)
     encoded = rows.withColumns({"key": messages.new_key(), "value": messages.message_value()})
     landed = land(encoded, f"{out}/published")
-    topic_sink.publish(landed.select("key", "value"), topic, envelope_path=f"{out}/topic", kafka=kafka)
+    topic_sink.publish(landed.select("key", "value"), topic, envelope_path=f"{out}/topic", kafka=kafka, offset_base=offset_base)
     if rejects is not None:
         rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     return landed.drop("key", "value")

@@ -56,12 +56,15 @@ def station_observations(answers: DataFrame) -> DataFrame:
 
 
 def publish(requests: DataFrame, transport, schema: str, read: Callable[[DataFrame], DataFrame], job: str,
-            topic: str = TOPIC_NAME, kafka: dict | None = None) -> DataFrame:
+            topic: str = TOPIC_NAME, kafka: dict | None = None, out: str | None = None, offset_base: int | None = None) -> DataFrame:
     """Asks each request once, lands every answer, timeouts included, and
     publishes what ``read`` makes of them.  Returns the published rows: the
-    columns of ``read``, with observation fields in the types of the messages."""
-    answers = http.fetch_once(requests, transport, schema, f"{run_folder(requests.sparkSession, job)}/answers")
+    columns of ``read``, with observation fields in the types of the messages.
+
+    With a folder ``out`` and an ``offset_base``, a second call replaces what the first one wrote."""
+    out = out or run_folder(requests.sparkSession, job)
+    answers = land(http.fetch(requests, transport, schema), f"{out}/answers")
     rows, types = read(answers), dict(OBSERVATION_FIELDS)
     rows = rows.select(*(F.col(c).cast(types[c]).alias(c) if c in types else c for c in rows.columns))
     missing = {n: F.lit(None).cast(types[n]) for n in OBSERVATION_NAMES if n not in rows.columns}
-    return publish_rows(requests.sparkSession, rows.withColumns(missing), None, job, topic, kafka)
+    return publish_rows(requests.sparkSession, rows.withColumns(missing), None, job, topic, kafka, out, offset_base)
