@@ -11,7 +11,7 @@ winning; the lookup runs inside the row, with no join and no shuffle.
 from pyspark.sql import Column, DataFrame, functions as F
 
 from hazardcast import rules
-from hazardcast.functions.text import as_written, decimal_or_null, is_json_object, single_json
+from hazardcast.functions.text import as_written, decimal_or_null, is_json_object, json_number, marked_strings, single_json
 from hazardcast.functions.weather import feels_like, fill_rain
 from hazardcast.schemas import OBSERVATION_FIELDS, READING_FIELDS, STATION_BODY_SCHEMA, reading_schema
 
@@ -136,6 +136,18 @@ def directory(fetches: DataFrame) -> DataFrame:
     return best.select("station_id", F.col("b.name").alias("name"), F.col("b.fetched_at").alias("listed_at"))
 
 
+def positions(fetches: DataFrame) -> DataFrame:
+    """Latitude and longitude of each station listed in an answer, by
+    request_id and station_id; the last listing wins.  Left out unless both are
+    JSON numbers of a place on Earth."""
+    listed = F.from_json(marked_strings(marked_strings("body", "latitude"), "longitude"),
+                         "struct<stations: array<struct<id: string, latitude: string, longitude: string>>>")["stations"]
+    each = fetches.select("request_id", F.posexplode(listed).alias("i", "s")).where("s.id is not null")
+    last = each.groupBy("request_id", F.col("s.id").alias("station_id")).agg(F.max_by("s", "i").alias("s"))
+    return last.select("request_id", "station_id", json_number("s.latitude").alias("latitude"), json_number("s.longitude").alias("longitude")
+                       ).where("abs(latitude) <= 90 and abs(longitude) <= 180")
+
+
 def with_directory_names(readings: DataFrame, names: DataFrame) -> DataFrame:
     """Adds ``directory_name`` to readings by station id."""
     names = names.select("station_id", F.col("name").alias("directory_name"))

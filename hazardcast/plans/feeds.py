@@ -11,7 +11,7 @@ from hazardcast import rules
 from hazardcast.functions.risk import gust_risk
 from hazardcast.functions.weather import feels_like as wind_chill, fill_rain as rain_pair
 from hazardcast.functions.text import decimal_or_null, is_json_object, json_number
-from hazardcast.operators import city, forecast, messages, risk, station
+from hazardcast.operators import city, forecast, messages, regions, risk, station
 from hazardcast.schemas import OBSERVATION_NAMES, READING_FIELDS
 from hazardcast.sinks import topic as topic_sink
 from hazardcast.sinks import versioned
@@ -252,6 +252,13 @@ def station_readings_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return versioned.read_latest(spark, table).select(*cols)
 
 
+def regional_hazards(spark: SparkSession, folder: str, reach_km: float = 100) -> DataFrame:
+    """Heat, frost and gusts at neighbouring stations, joined into one event as they spread."""
+    current = station_readings_upsert(spark, folder).select("request_id", "station_id", "timestamp", "temperature", "vent")
+    placed = current.join(station.positions(read_table(spark, folder, STATION_FETCHES)), ["request_id", "station_id"])
+    return regions.events(placed, reach_km)
+
+
 def temperature_forecast(spark: SparkSession, folder: str, start: str = "2026-05-01 00:00:00") -> DataFrame:
     """Temperatures read from ``start`` on (UTC) beside what was forecast for them a day ahead."""
     current = station_readings_upsert(spark, folder).select("station_id", "timestamp", "temperature")
