@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardcast.llm import decontaminate, jobs, languages, near_copies, packing, repeats
-from hazardcast.llm.work import Scratch, row_key
+from hazardcast.llm.work import row_key
+from hazardcast.sources.scratch import Scratch
 
 ROW = "_pipeline_row"
 

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from hazardcast.llm.work import Scratch, row_key
+from hazardcast.llm.work import row_key
+from hazardcast.sources.scratch import Scratch
 
 #: Bytes hashed to choose anchors.  Must be less than the length looked for.
 CONTEXT = 128

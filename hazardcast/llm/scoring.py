@@ -12,12 +12,13 @@ common words goes to every task, the others meet their counts in a join.
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardcast.llm.near_copies import WordHashes
-from hazardcast.llm.work import Scratch
+from hazardcast.sources.scratch import Scratch
 
 STATES = 6
 #: Symbols, half of them for the commonest words.
@@ -66,6 +67,8 @@ class Model:
     def __init__(self, first: np.ndarray, moves: np.ndarray, emits: np.ndarray):
         self.first, self.moves, self.emits = (x / x.sum(axis=-1, keepdims=True) for x in (first, moves, emits))
         self.by_symbol = np.ascontiguousarray(self.emits.T)
+        #: Where texts stand after a stretch.
+        self.later = self.first @ np.linalg.matrix_power(self.moves, STRETCH)
 
     @classmethod
     def start(cls, symbols: np.ndarray) -> "Model":
@@ -74,11 +77,12 @@ class Model:
         tilt = np.exp(np.random.default_rng(0).normal(size=(STATES, SYMBOLS)))
         return cls(np.ones(STATES), 1 + 50 * np.eye(STATES), (symbols + 1) * tilt)
 
-    def expected(self, x: np.ndarray) -> np.ndarray:
-        """Expected counts in the stretches ``x`` (places, stretches), as one flat array."""
+    def expected(self, x: np.ndarray, opens: np.ndarray) -> np.ndarray:
+        """Expected counts in the stretches ``x`` (places, stretches), as one
+        flat array.  Those marked in ``opens`` begin a text."""
         length, n = x.shape
         ahead, scale = np.empty((length, n, STATES)), np.empty((length, n, 1))
-        now = np.broadcast_to(self.first, (n, STATES))
+        now = np.where(opens[:, None], self.first, self.later)
         for t in range(length):
             now = (now if t == 0 else now @ self.moves) * self.by_symbol[x[t]]
             scale[t] = now.sum(axis=1, keepdims=True)
@@ -93,7 +97,7 @@ class Model:
             states[t - 1] = ahead[t - 1] * back
         flat = x.ravel()
         emits = np.stack([np.bincount(flat, states[:, :, k].ravel(), SYMBOLS) for k in range(STATES)])
-        return np.concatenate([states[0].sum(axis=0), (moves * self.moves).ravel(), emits.ravel()])
+        return np.concatenate([states[0][opens].sum(axis=0), (moves * self.moves).ravel(), emits.ravel()])
 
     def log10(self, texts: list[np.ndarray]) -> np.ndarray:
         """Log-likelihood of each symbol sequence; all are longer than 0."""
@@ -126,6 +130,41 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def commonest(counts: DataFrame, bound: int = COMMON) -> pd.DataFrame:
+    """At most ``bound`` words with the greatest counts, in falling order.
+
+    Numbers of words by count come first, one row for each step of some 9 %.
+    Only words above the step that would pass the bound, and those needed of
+    that step itself, are then moved."""
+    step = F.floor(F.log2("n") * 8)
+    left, lowest = bound, None
+    for row in counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).toLocalIterator():
+        lowest = row["step"]
+        if row["words"] > left:
+            break
+        left -= row["words"]
+    else:
+        return counts.toPandas().sort_values(["n", "word"], ascending=[False, True])
+    above = counts.where(step > lowest).toPandas()
+    edge = counts.where(step == lowest).orderBy(F.desc("n"), "word").limit(left).toPandas()
+    return pd.concat([above, edge]).sort_values(["n", "word"], ascending=[False, True])
+
+
+def stretches(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts cut every ``STRETCH`` words, each on its own: stretches of one
+    length at a time (places, stretches), and which of them begin a text."""
+    flat, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
+    pieces = -(-lengths // STRETCH)
+    text = np.repeat(np.arange(len(texts)), pieces)
+    nth = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    at = (np.cumsum(lengths) - lengths)[text] + nth * STRETCH
+    sizes = np.minimum(lengths[text] - nth * STRETCH, STRETCH)
+    for size in np.unique(sizes):
+        own = np.flatnonzero(sizes == size)
+        for part in np.split(own, range(4096, len(own), 4096)):
+            yield flat[at[part] + np.arange(size)[:, None]].astype(np.int64), nth[part] == 0
+
+
 def train(read: DataFrame, start: Model) -> Model:
     """Baum-Welch over the training texts of ``read`` (learns, symbols)."""
     model = start
@@ -133,13 +172,8 @@ def train(read: DataFrame, start: Model) -> Model:
         def count(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
             total = 0.0
             for batch in batches:
-                flat = np.concatenate([np.frombuffer(s.as_py(), np.uint16) for s in batch.column(0)])
-                whole = len(flat) // STRETCH * STRETCH
-                for at in range(0, whole, STRETCH * 4096):
-                    part = flat[at:min(at + STRETCH * 4096, whole)].astype(np.int64)
-                    total = total + model.expected(part.reshape(-1, STRETCH).T)
-                if len(flat) > whole:
-                    total = total + model.expected(flat[whole:].astype(np.int64)[:, None])
+                for part in stretches([np.frombuffer(s.as_py(), np.uint16) for s in batch.column(0)]) if len(batch) else ():
+                    total = total + model.expected(*part)
             if np.ndim(total):
                 yield pa.RecordBatch.from_pydict({"at": np.arange(len(total)), "n": total})
 
@@ -172,7 +206,7 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     texts = docs.select(F.col(doc_id).alias("doc_id"), (key % 10 != 0).alias("learns"), F.col(text).cast("string").alias("text"))
     counts = scratch.land(count_words(texts.where("learns")), "counts")
     total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    top = commonest(counts)
     common = spark.sparkContext.broadcast(Common(top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
 
     def read(batches):
@@ -211,8 +245,8 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         n[shared] -= c
         words[shared] -= 1
     # What a symbol's words share: their counts, and one word of it never seen.
-    share = np.log10(n + ADDED * (words + (np.arange(SYMBOLS) >= SYMBOLS // 2)))
-    share[(n == 0) & (words == 0) & (np.arange(SYMBOLS) < SYMBOLS // 2)] = 0
+    share = n + ADDED * (words + (np.arange(SYMBOLS) >= SYMBOLS // 2))
+    share = np.log10(np.where(share > 0, share, 1))  # no word has the symbols without a share
     model = spark.sparkContext.broadcast((train(found, Model.start(n)), share))
 
     def score(batches):

@@ -1,35 +1,8 @@
-"""Intermediate tables of one operator run.
+"""Names of rows that have no key of their own."""
 
-They are Parquet tables in a fresh folder below the cluster's shared
-checkpoint folder, so that a lost executor costs only its running tasks.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazardcast.sources.tables import run_folder
-
-
-class Scratch:
-    def __init__(self, spark: SparkSession, job: str):
-        self.spark = spark
-        self.root = run_folder(spark, job)
-        self.made: set[str] = set()
-
-    def land(self, df: DataFrame, name: str) -> DataFrame:
-        """``df`` written as a table and read back."""
-        df.write.parquet(f"{self.root}/{name}")
-        self.made.add(name)
-        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
-
-    def drop(self, *names: str) -> None:
-        """Remove tables that this run wrote and no longer reads."""
-        for name in names:
-            if name in self.made:
-                path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-                self.made.discard(name)
-
 
 def row_key(doc_id: str, text: str) -> Column:
     """16 bytes that name a row by its id and text, nulls included.  Rows that
