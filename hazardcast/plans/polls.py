@@ -25,7 +25,7 @@ STATION_ANSWERS = ("request_id bigint, poll_time timestamp, requested string, st
 
 def _at_each(requests: DataFrame, times: list[datetime], job: str) -> DataFrame:
     """Each request at each of the poll times (with time zone), landed under an id of its own."""
-    polls = requests.withColumn("poll_time", F.explode(F.array(*(F.timestamp_seconds(F.lit(int(t.timestamp()))) for t in times))))
+    polls = requests.withColumn("poll_time", F.explode(F.transform(F.lit([int(t.timestamp()) for t in times]), F.timestamp_seconds)))
     return land(polls.withColumn("request_id", F.monotonically_increasing_id()), f"{run_folder(requests.sparkSession, job)}/requests")
 
 
