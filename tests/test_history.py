@@ -113,6 +113,14 @@ def test_episodes_equal_brute_force(spark):
     assert history.episodes(table.limit(0)).count() == 0
 
 
+def test_tasks_stay_small_as_the_history_grows(spark, monkeypatch):
+    table = spark.range(1000).selectExpr("'city' feed", "string(id) location", "timestamp_seconds(id) observed_at", "0.0 temperature",
+                                         "0.0 temperature_ressentie", "0.0 humidite", "0.0 vent", "'rain' description")
+    monkeypatch.setattr(history, "ROWS", 10)
+    assert "location#" in (plan := history.episodes(table)._jdf.queryExecution().executedPlan().toString())
+    assert ", 100), REPARTITION_BY_NUM" in plan
+
+
 def test_audit_tells_lost_values(records, spark, tmp_path):
     base = '"pluie_1h": null, "location": "A", "temperature": 5, "vent": "10"'
     # Made-up records: text, a number, null, the key absent, text that is no number, and a word the parser takes for a number.
