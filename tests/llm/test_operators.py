@@ -180,6 +180,14 @@ def test_rule_features_and_verdicts(spark, made_up, made_up_texts):
         assert r.base_failed == (len(words) < 20 or 100 * len(again) > 30 * len(words)) and not (r.kept and r.base_failed)
 
 
+def test_all_trusted_documents_are_learned_from(spark):
+    # Made-up texts.  Only the last of many good ones, in the order of their hashes, have a word of their own.
+    good = spark.range(10_500).selectExpr("id doc_id", "if(row_number() over (order by xxhash64(id), id) > 10000, 'rare rare', 'word word') text")
+    other = spark.range(20_000, 20_400).selectExpr("id doc_id", "repeat('noise ', 30) text")
+    found = quality.judge_quality(good.union(other), good.select("doc_id")).where("doc_id < 20000")
+    assert found.selectExpr("min(score)").first()[0] > 0
+
+
 def test_url_verdicts(spark):
     pages = spark.createDataFrame([(1, "http://a.net/x"), (2, "http://b.com/1"), (3, "HTTP://B.com/2#x"), (4, None), (5, "no address"),
                                    (6, "http://c.com/ok/1"), (7, "http://b.com/1")], "page_id long, url string")
