@@ -37,9 +37,7 @@ def judged(readings: DataFrame) -> DataFrame:
 def counted(fresh: DataFrame, state: DataFrame | None) -> DataFrame:
     """The readings later than all before them, in order of publication, with
     ``change``: begin, clear or null.  Those of ``state`` come first."""
-    # Of readings for the same time only the first can count; copies collapse in each task.
-    first = fresh.groupBy(*PLACE, "observed_at").agg(F.min(F.struct("published", "harmful", "risque")).alias("first"))
-    rows = first.select(*PLACE, "observed_at", "first.*", F.lit(True).alias("fresh"))
+    rows = fresh.withColumn("fresh", F.lit(True))
     if state is not None:
         rows = rows.unionByName(state.withColumn("fresh", F.lit(False)), allowMissingColumns=True)
     order = Window.partitionBy(*PLACE).orderBy("fresh", "published")
@@ -60,13 +58,15 @@ class NoticeSink:
         spark = batch.sparkSession
         read = history.readings(batch.withColumnRenamed("timestamp", "published_at"), self.city_zone, keep=("published_at",))
         # Landed, so that composing names doesn't parse the messages again.
-        read = land(read.where("reason is null").drop("value", "reason"), f"{self.path}/read")
+        # Copies go before they are judged: equal rows collapse in each task.
+        read = land(read.where("reason is null").drop("value", "reason"), f"{self.path}/read").distinct()
         state = versioned.read_latest(spark, f"{self.path}/state", below=batch_id)
         found = land(counted(judged(history.with_composed_names(read)), state), f"{self.path}/counted")
         notices = found.where("change is not null").withColumn("published_at", F.col("published.published_at"))
         notices.select(*COLUMNS).write.mode("overwrite").parquet(f"{self.path}/notices/batch={batch_id}")
-        last = found.groupBy(*PLACE).agg(F.max(F.struct("observed_at", "harmful")).alias("last"))
-        versioned.replace(last.select(*PLACE, "last.*"), f"{self.path}/state", batch_id)
+        # Counted readings of a place differ in time.
+        last = found.groupBy(*PLACE).agg(F.max("observed_at").alias("observed_at"), F.max_by("harmful", "observed_at").alias("harmful"))
+        versioned.replace(last, f"{self.path}/state", batch_id)
 
 
 def start(records: DataFrame, path: str, checkpoint: str, trigger: dict, query_name: str = "hazard_notices") -> StreamingQuery:
