@@ -20,6 +20,8 @@ from hazardcast.sources.scratch import Scratch
 RADIUS_KM = 6371
 #: Readings at most this many seconds apart can belong together.
 APART = 3600
+#: Cubes along each side of a block, in which cells look for their neighbours.
+BLOCK = 5
 
 
 def harmful(readings: DataFrame) -> DataFrame:
@@ -33,12 +35,11 @@ def harmful(readings: DataFrame) -> DataFrame:
         (F.sin(north) * RADIUS_KM).alias("z"), F.explode(F.array_compact(found)).alias("h")).select("*", "h.*").drop("h"))
 
 
-def neighbours(cubes: DataFrame) -> DataFrame:
-    """Pairs (cube, other) of occupied cubes that the reach may span, each cube with itself too."""
-    steps = F.expr("sequence(-2, 2)")
-    moved = (cubes.withColumn("dx", F.explode(steps)).withColumn("dy", F.explode(steps)).withColumn("dz", F.explode(steps)).select("cube", F.struct(
-        (F.col("cube.i") + F.col("dx")).alias("i"), (F.col("cube.j") + F.col("dy")).alias("j"), (F.col("cube.k") + F.col("dz")).alias("k")).alias("other")))
-    return moved.join(cubes.select(F.col("cube").alias("other")), "other")
+def blocks(around: int) -> Column:
+    """The blocks of cubes that hold those up to ``around`` cubes away from ``cube`` along each axis."""
+    spans = [F.sequence(F.floor((F.col("cube")[i] - around) / BLOCK), F.floor((F.col("cube")[i] + around) / BLOCK)) for i in "ijk"]
+    return F.flatten(F.transform(spans[0], lambda i: F.flatten(F.transform(spans[1], lambda j: F.transform(
+        spans[2], lambda k: F.struct(i.alias("i"), j.alias("j"), k.alias("k")))))))
 
 
 def events(readings: DataFrame, reach_km: float = 100) -> DataFrame:
@@ -59,9 +60,13 @@ def events(readings: DataFrame, reach_km: float = 100) -> DataFrame:
     def close(p: Column, q: Column) -> Column:
         return (F.abs(p["at"] - q["at"]) <= APART) & (sum((p[a] - q[a]) * (p[a] - q[a]) for a in "xyz") <= chord * chord)
 
-    here = cells.select("nature", "cube", "node", "points", F.explode(F.array("hour", F.col("hour") + 1)).alias("hour"))
-    there = cells.select("nature", "hour", F.col("cube").alias("other"), F.col("node").alias("next"), F.col("points").alias("others"))
-    pairs = here.join(neighbours(cells.select("cube").distinct()), "cube").join(there, ["nature", "hour", "other"]).where("node != next")
+    # A cell goes to the few blocks around it, once for each, rather than to every cube that its reach may span.
+    here = cells.select("nature", "cube", "node", "points", F.explode(blocks(2)).alias("block"), "hour")
+    here = here.select("*", F.posexplode(F.array("hour", F.col("hour") + 1)).alias("later", "then")).drop("hour").withColumnRenamed("then", "hour")
+    there = cells.select("nature", "hour", F.explode(blocks(0)).alias("block"), F.col("cube").alias("other"), F.col("node").alias("next"),
+                         F.col("points").alias("others"))
+    near = [F.abs(F.col("cube")[i] - F.col("other")[i]) <= 2 for i in "ijk"]
+    pairs = here.join(there, ["nature", "hour", "block"]).where(near[0] & near[1] & near[2] & ((F.col("later") == 1) | (F.col("node") < F.col("next"))))
     linked = pairs.where(F.exists("points", lambda p: F.exists("others", lambda q: close(p, q))))
     groups = connected_components(linked.select(F.col("node").alias("a"), F.col("next").alias("b")), scratch)
     event = cells.select(*cell, "node").join(groups, "node", "left").select(*cell, F.coalesce("component", "node").alias("event"))
