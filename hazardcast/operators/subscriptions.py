@@ -18,7 +18,7 @@ def alerts(subscriptions: DataFrame, spells: DataFrame) -> DataFrame:
         F.collect_list(F.struct("started", "cleared", rank.alias("severity"))).alias("spells"))
     begun, ended = F.col("active_from"), F.col("active_until")
     during = F.filter("spells", lambda s: (ended.isNull() | (s["started"] < ended)) & (s["cleared"].isNull() | (s["cleared"] > begun)))
-    found = (subscriptions.where(ended.isNull() | (ended > begun)).join(histories, "location")
+    found = (subscriptions.where(ended.isNull() | (ended > begun)).join(histories.hint("merge"), "location")
              .where(F.col("nature").isNull() | (F.col("nature") == F.col("struck")))
              .select("subscription_id", "place", "feed", "location", F.col("struck").alias("nature"), during.alias("s")).where(F.size("s") > 0))
     peak = F.array_max("s.severity")

@@ -37,6 +37,6 @@ def subscriber_alerts(spark: SparkSession, folder: str, edits: int = 2) -> DataF
     wanted = distinct_records(read_table(spark, folder, SUBSCRIPTIONS), ["subscription_id"])
     typed = land(places.folded(wanted, "place", edits), f"{out}/places")
     known = land(places.folded(observations, "location", edits), f"{out}/locations")
-    meant = land(places.meant(typed, known, edits), f"{out}/meant")
+    meant = land(places.meant(typed, known, edits), f"{out}/meant").hint("merge")
     wanted.join(meant, "place", "left_anti").write.parquet(f"{out}/unknown")
     return land(subscriptions.alerts(wanted.join(meant, "place"), history.episodes(observations)), f"{out}/alerts")

@@ -111,6 +111,14 @@ def test_places_mean_the_nearest_name(spark):
     assert found == {(t, n) for t in typed if len(t) < 100 for n in nearest(t, short)} | {("x" * 2998, "x" * 3000)}
 
 
+def test_names_are_not_sent_whole_to_every_task(spark, tmp_path):
+    # Keys make small files, whatever the number of rows.
+    for column in ("place", "location"):
+        places.folded(spark.createDataFrame([("Port Lumen",), ("Été",)], f"{column} string"), column, 2).write.parquet(f"{tmp_path}/{column}")
+    typed, known = (spark.read.parquet(f"{tmp_path}/{column}") for column in ("place", "location"))
+    assert "Broadcast" not in places.meant(typed, known)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_subscriber_alerts_match_plain_python(spark, odd):
     spells = [r.asDict() for r in history_jobs.hazard_episodes(spark, odd).collect()]
     names = [r.location for r in history_jobs.observation_history(spark, odd).select("location").distinct().collect()]
