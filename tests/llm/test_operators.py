@@ -6,10 +6,13 @@ import os
 import re
 import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
 from hazardcast.llm import (decontaminate, jobs, languages, licenses, near_copies, packing, quality, repeats,
                             scoring, sharding, urls)
@@ -119,6 +122,15 @@ def test_near_copies_equal_brute_force(made_up, made_up_texts):
     assert found == {doc: (len(sets[doc]), least[doc]) for doc in sets}
 
 
+def test_sets_are_made_for_few_documents_at_a_time():
+    docs = Mock(schema={"doc_id": StructField("doc_id", LongType())})
+    near_copies.find_sets(docs, 5, 80)
+    run = docs.mapInArrow.call_args.args[0]
+    batch = pa.record_batch({"doc_id": range(1200), "text": [f"a text of words {i}" for i in range(1200)]})
+    found = list(run([batch, batch[:0]]))
+    assert [i for b in found for i in b["doc_id"].to_pylist()] == list(range(1200)) and max(map(len, found)) <= 500
+
+
 def test_shared_entries_over_several_tasks(spark):
     rows = [(1, i) for i in range(300)] + [(2, 7)] * 50 + [(3, 8), (3, 9), (3, 9)] + [(i, 5) for i in range(10, 200)]
     found = near_copies.shared_entries(spark.createDataFrame(rows, "entry long, name long").repartition(4)).collect()
@@ -188,6 +200,13 @@ def test_all_trusted_documents_are_learned_from(spark):
     assert found.selectExpr("min(score)").first()[0] > 0
 
 
+def test_trusted_ids_are_not_sent_whole_to_every_task(spark):
+    ids = spark.range(10).withColumnRenamed("id", "doc_id")
+    found = quality.marked(spark.range(20).selectExpr("id doc_id", "'some text' text"), ids)
+    assert sorted((r.doc_id, r.trusted) for r in found.collect()) == [(i, 1 if i < 10 else None) for i in range(20)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_url_verdicts(spark):
     pages = spark.createDataFrame([(1, "http://a.net/x"), (2, "http://b.com/1"), (3, "HTTP://B.com/2#x"), (4, None), (5, "no address"),
                                    (6, "http://c.com/ok/1"), (7, "http://b.com/1")], "page_id long, url string")
