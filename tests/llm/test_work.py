@@ -23,6 +23,7 @@ def test_a_task_returns_its_memory_when_it_ends():
         yield from (used_mb() for _ in batches)
         known.clear()
 
+    list(frugal(iter)([]))  # returns what other tests have left
     before = used_mb()
     (during,) = frugal(task)([None])
     assert during - before > 80
